@@ -1,0 +1,28 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a side may have to be broadcast; override with this Spark setting.
+BROADCAST_ROWS_CONF = "spark.fillflow.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
+    return int(conf) if conf else DEFAULT_BROADCAST_ROWS
+
+
+def join_checked(
+    big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if its row count is under the limit.
+
+    The count is one small job. Above the limit the join is left to Spark's
+    shuffle join, where adaptive execution splits skewed partitions.
+    """
+    if small.count() <= broadcast_limit(big):
+        return big.join(F.broadcast(small), list(on), how)
+    return big.join(small, list(on), how)

@@ -21,8 +21,6 @@ ISO_ZONED = (
 # Export files: space-separated, fraction of 1 to 9 digits.
 EXPORT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
 
-_HOUR = F.expr("INTERVAL 1 HOUR")
-
 
 def parse_local(text: Column) -> Column:
     """ISO local text to TIMESTAMP_NTZ; null when the text is not a real ISO local time."""
@@ -46,6 +44,7 @@ def time_problem(text: Column, zone: str = SOURCE_ZONE) -> Column:
     """
     local = parse_local(text)
     utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
+    hour = F.make_dt_interval(hours=F.lit(1))
 
     def back(u: Column) -> Column:
         return F.convert_timezone(F.lit("UTC"), F.lit(zone), u)
@@ -55,7 +54,7 @@ def time_problem(text: Column, zone: str = SOURCE_ZONE) -> Column:
         .when(text.rlike(ISO_ZONED), F.lit("has_zone"))
         .when(local.isNull(), F.lit("unparseable"))
         .when(back(utc) != local, F.lit("skipped"))
-        .when((back(utc + _HOUR) == local) | (back(utc - _HOUR) == local), F.lit("repeated"))
+        .when((back(utc + hour) == local) | (back(utc - hour) == local), F.lit("repeated"))
         .otherwise(F.lit("ok"))
     )
 

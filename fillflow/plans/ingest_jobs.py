@@ -105,14 +105,18 @@ def run_table(pages: DataFrame) -> DataFrame:
         F.min("requested_at").alias("first_requested_at"),
         F.max("requested_at").alias("last_requested_at"),
     )
-    results = P.walk(pages).select("fetch_id", "run_result").distinct()
-    checks = run_checks(P.concat_fills(pages))
+    walked = P.walk(pages)
+    results = walked.select("fetch_id", "run_result").distinct()
+    checks = run_checks(P.concat_fills(pages, walked=walked))
     runs = times.join(results, ["fetch_id"], "left").join(checks, ["fetch_id"], "left")
     converts = ~F.coalesce(F.col("bad_time"), F.lit(False)) & ~F.coalesce(
         F.col("bad_number"), F.lit(False)
     )
-    return runs.withColumn("fills", F.coalesce("fills", F.lit(0).cast("long"))).withColumn(
-        "succeeded", (F.col("run_result") == "done") & converts
+    # One small row per run, read by several later steps: checkpointed.
+    return (
+        runs.withColumn("fills", F.coalesce("fills", F.lit(0).cast("long")))
+        .withColumn("succeeded", (F.col("run_result") == "done") & converts)
+        .checkpoint()
     )
 
 
@@ -212,7 +216,7 @@ def failed_runs(spark: SparkSession, tables: str) -> DataFrame:
         "fetch_id", l["account_id"].alias("account_id"), l["page"].alias("page"), walk_reason.alias("reason")
     )
     done = last.where(F.col("run_result") == "done").select("fetch_id")
-    checks = run_checks(join_checked(P.concat_fills(pages), done, ["fetch_id"], "left_semi"))
+    checks = run_checks(join_checked(P.concat_fills(pages, walked=walked), done, ["fetch_id"], "left_semi"))
     accounts = pages.groupBy("fetch_id").agg(F.first("account_id").alias("account_id"))
     conversion = (
         checks.where(F.col("bad_time") | F.col("bad_number"))

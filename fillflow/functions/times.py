@@ -5,7 +5,7 @@ code. Zone-less times are ``TIMESTAMP_NTZ`` and every helper here avoids the
 session time zone, which would otherwise shift wall times on output.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SOURCE_ZONE = "America/Chicago"
@@ -35,15 +35,13 @@ def parse_export_time(text: Column) -> Column:
     return F.when(text.rlike(EXPORT_TIME), text.try_cast("timestamp_ntz"))
 
 
-def time_problem(text: Column, zone: str = SOURCE_ZONE) -> Column:
-    """Classify a fill time text: has_zone, unparseable, skipped, repeated or ok.
+def classify_time(text: Column, local: Column, utc: Column, zone: str = SOURCE_ZONE) -> Column:
+    """Problem of a time text given its parsed wall time ``local`` and ``utc`` = local read in zone.
 
     A wall time is skipped when converting it to UTC and back does not return
     it, and repeated when the instant an hour earlier or later shows the same
     wall time. Null text gives null.
     """
-    local = parse_local(text)
-    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
     hour = F.make_dt_interval(hours=F.lit(1))
 
     def back(u: Column) -> Column:
@@ -59,6 +57,29 @@ def time_problem(text: Column, zone: str = SOURCE_ZONE) -> Column:
     )
 
 
+def time_problem(text: Column, zone: str = SOURCE_ZONE) -> Column:
+    """Classify a fill time text: has_zone, unparseable, skipped, repeated or ok (null for null)."""
+    local = parse_local(text)
+    return classify_time(text, local, F.convert_timezone(F.lit(zone), F.lit("UTC"), local), zone)
+
+
+def with_time_check(
+    df: DataFrame, text: str = "timeStamp", zone: str = SOURCE_ZONE, problem: str = "time_problem"
+) -> DataFrame:
+    """Add ``_local`` (the parsed wall time) and ``problem`` to ``df``.
+
+    The parsed and UTC times are projected once as columns, so the checks in
+    the classification reuse them instead of parsing the text in every branch.
+    """
+    with_local = df.withColumn("_local", parse_local(F.col(text)))
+    with_utc = with_local.withColumn(
+        "_utc", F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("_local"))
+    )
+    return with_utc.withColumn(
+        problem, classify_time(F.col(text), F.col("_local"), F.col("_utc"), zone)
+    ).drop("_utc")
+
+
 def convert_zone(local: Column, source: str = SOURCE_ZONE, target: str = TARGET_ZONE) -> Column:
     """Wall time in ``source`` to wall time in ``target``, both zone-less."""
     return F.convert_timezone(F.lit(source), F.lit(target), local)

@@ -10,6 +10,7 @@ from fillflow.functions.times import (
     instant_micros,
     parse_local,
     time_problem,
+    with_time_check,
 )
 from fillflow.operators.joins import join_checked
 from fillflow.operators.merge import merge_fills
@@ -123,21 +124,23 @@ def duplicate_fill_suspects(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_fills(spark: SparkSession, tables: str) -> DataFrame:
     """Per New York date, fills that arrived more than an hour after they happened."""
-    records = fill_records(spark, tables)
-    local = parse_local(F.col("timeStamp"))
-    ok = records.where(time_problem(F.col("timeStamp")) == "ok")
-    delay_us = F.unix_micros(F.col("received_at")) - instant_micros(local, SOURCE_ZONE)
+    checked = with_time_check(fill_records(spark, tables))
+    ok = F.col("time_problem") == "ok"
+    delay_us = F.unix_micros(F.col("received_at")) - instant_micros(F.col("_local"), SOURCE_ZONE)
+    # Rows that are not 'ok' fall in a null date and are dropped after the
+    # aggregate; filtering first would evaluate the time checks twice.
+    dated = checked.select(
+        F.when(ok, convert_zone(F.col("_local"), SOURCE_ZONE, TARGET_ZONE).cast("date")).alias("date"),
+        F.when(ok, delay_us).alias("delay_us"),
+    )
     return (
-        ok.select(
-            convert_zone(local, SOURCE_ZONE, TARGET_ZONE).cast("date").alias("date"),
-            delay_us.alias("delay_us"),
-        )
-        .groupBy("date")
+        dated.groupBy("date")
         .agg(
             F.count(F.lit(1)).alias("fills"),
             F.count(F.when(F.col("delay_us") > MAX_DELAY_SECONDS * 1_000_000, 1)).alias("late"),
             F.expr("max(delay_us) div 1000000").alias("max_delay_seconds"),
         )
+        .where(F.col("date").isNotNull())
     )
 
 

@@ -21,7 +21,7 @@ from fillflow.functions.times import (
     TARGET_ZONE,
     convert_zone,
     parse_local,
-    time_problem,
+    with_time_check,
 )
 from fillflow.operators.joins import join_checked
 from fillflow.schemas import FILL_COLUMNS, MONEY, PRICE
@@ -45,10 +45,12 @@ def _number_reason():
 
 def classify_records(records: DataFrame, source_zone: str = SOURCE_ZONE) -> DataFrame:
     """Add ``time_problem`` (null when fine) and ``number_reason`` to each record."""
-    problem = time_problem(F.col("timeStamp"), source_zone)
-    return records.withColumn(
-        "time_problem", F.when(problem != "ok", problem)
-    ).withColumn("number_reason", _number_reason())
+    checked = with_time_check(records, "timeStamp", source_zone, "_problem")
+    return (
+        checked.withColumn("time_problem", F.when(F.col("_problem") != "ok", F.col("_problem")))
+        .withColumn("number_reason", _number_reason())
+        .drop("_problem")
+    )
 
 
 def failed_accounts(classified: DataFrame) -> DataFrame:
@@ -57,11 +59,14 @@ def failed_accounts(classified: DataFrame) -> DataFrame:
     Records without arrival columns are ordered by their time text.
     """
     arrival = [c for c in ("received_at", "record_id") if c in classified.columns]
-    first = F.min(F.struct(*arrival, "timeStamp", "time_problem"))
+    # A conditional aggregate rather than a filter: a filter on the computed
+    # problem would be pushed below its projection and evaluate it twice.
+    bad = F.col("time_problem").isNotNull()
+    first = F.min(F.when(bad, F.struct(*arrival, "timeStamp", "time_problem")))
     return (
-        classified.where(F.col("time_problem").isNotNull())
-        .groupBy("account_id")
+        classified.groupBy("account_id")
         .agg(first.alias("_first"))
+        .where(F.col("_first").isNotNull())
         .select(
             "account_id",
             F.col("_first.timeStamp").alias("first_bad_time"),
@@ -80,10 +85,14 @@ def _with_account_failed(classified: DataFrame) -> DataFrame:
 def to_fills(
     rows: DataFrame, source_zone: str = SOURCE_ZONE, target_zone: str = TARGET_ZONE
 ) -> DataFrame:
-    """Typed fill columns from raw text columns, without any filtering."""
+    """Typed fill columns from raw text columns, without any filtering.
+
+    A ``_local`` column left by ``classify_records`` is reused as the parsed time.
+    """
+    local = F.col("_local") if "_local" in rows.columns else parse_local(F.col("timeStamp"))
     return rows.select(
         "account_id",
-        convert_zone(parse_local(F.col("timeStamp")), source_zone, target_zone).alias("Timestamp"),
+        convert_zone(local, source_zone, target_zone).alias("Timestamp"),
         F.col("contractName").alias("Contract"),
         F.col("action").alias("Side"),
         whole_number(F.col("lots")).alias("Volume"),

@@ -29,5 +29,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """A Parquet table stored as ``<folder>/<name>.parquet``, spread over the cluster's cores.
+
+    A table of many files already gives one task per file split. A table
+    stored as fewer splits than there are cores (one file of one row group,
+    say) would run every step before the first shuffle in that many tasks,
+    so it is spread round-robin first.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

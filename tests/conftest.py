@@ -95,6 +95,8 @@ def assert_same_rows(df, con, sql):
     assert [n.lower() for n in df.columns] == [n.lower() for n in names]
     got, want = rows_of_spark(df), rows_of_duck(con, sql)
     assert len(got) == len(want)
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
-    assert got == want, f"missing {missing} extra {extra}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:5]
+        extra = [r for r in got if r not in want_set][:5]
+        raise AssertionError(f"missing {missing} extra {extra}")

@@ -19,7 +19,7 @@ from fillflow.sources.files import (
     write_daily_store,
 )
 from fillflow.sources.records import to_fills
-from fillflow.storage import read_table, run_folder
+from fillflow.storage import read_table, run_folder, written_back
 
 
 def fill_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,11 +112,12 @@ def run_table(pages: DataFrame) -> DataFrame:
     converts = ~F.coalesce(F.col("bad_time"), F.lit(False)) & ~F.coalesce(
         F.col("bad_number"), F.lit(False)
     )
-    # One small row per run, read by several later steps: checkpointed.
-    return (
-        runs.withColumn("fills", F.coalesce("fills", F.lit(0).cast("long")))
-        .withColumn("succeeded", (F.col("run_result") == "done") & converts)
-        .checkpoint()
+    # One small row per run, read by several later steps: written once and read back.
+    return written_back(
+        runs.withColumn("fills", F.coalesce("fills", F.lit(0).cast("long"))).withColumn(
+            "succeeded", (F.col("run_result") == "done") & converts
+        ),
+        "run_table",
     )
 
 

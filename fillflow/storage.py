@@ -41,3 +41,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def written_back(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet to a new folder under the shared folder and read back.
+
+    This cuts the lineage like ``checkpoint()``, but computes ``df`` once:
+    an uncached checkpoint computes it for its count and again for its write.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -1,11 +1,13 @@
 """The page walk against a plain Python replay of the same retry and paging rules."""
 
 import json
+import os
 from collections import defaultdict
 
 import pytest
 
 from fillflow.plans import ingest_jobs
+from tests.conftest import data_root
 
 RETRIED = {429, 500, 502, 503, 504}
 FIELDS = ["timeStamp", "contractName", "action", "lots", "price", "pl", "fees"]
@@ -71,20 +73,26 @@ def replay(rows):
     return outcomes, fills
 
 
+# The odd tables hold nulls, repeated attempts and repeated keys.
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def replayed(spark, sf001):
-    rows = ingest_jobs.fill_pages(spark, sf001).collect()
+def replayed(spark, tables):
+    rows = ingest_jobs.fill_pages(spark, tables).collect()
     return replay(rows)
 
 
-def test_run_results_and_page_outcomes_match_replay(spark, sf001, replayed):
-    got = ingest_jobs.page_fetch_outcomes(spark, sf001).select(
+def test_run_results_and_page_outcomes_match_replay(spark, tables, replayed):
+    got = ingest_jobs.page_fetch_outcomes(spark, tables).select(
         "fetch_id", "page", "outcome", "run_result"
     )
     assert sorted(tuple(r) for r in got.collect()) == sorted(replayed[0])
 
 
-def test_concatenated_fills_match_replay(spark, sf001, replayed):
-    got = ingest_jobs.concat_pages(spark, sf001).select("fetch_id", "page", "pos", *FIELDS)
+def test_concatenated_fills_match_replay(spark, tables, replayed):
+    got = ingest_jobs.concat_pages(spark, tables).select("fetch_id", "page", "pos", *FIELDS)
     assert sorted((tuple(r) for r in got.collect()), key=str) == sorted(replayed[1], key=str)
     assert len(replayed[1]) > 0

@@ -20,6 +20,7 @@ compared with each other, in blocks of bounded size.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -153,31 +154,55 @@ def _unconnected(entries: DataFrame, percent: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
-        .select("key", "low", "high", "block", "node", "component", "n", "bitmap")
+        .select(*(F.col(c).cast("long").alias(c) for c in ("key", "low", "high", "block", "node", "component", "n")), "bitmap")
     )
 
-    def compare(group: pa.Table) -> pa.Table:
-        node, component, n, block = (group.column(c).to_numpy() for c in ("node", "component", "n", "block"))
-        bits = np.frombuffer(b"".join(group.column("bitmap").to_pylist()), np.uint64).reshape(len(node), -1)
-        low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
-        a, b = [], []
-        for i in range(len(node)):
-            rest = slice(i + 1, None)
-            m = n[rest]
-            may = (component[rest] != component[i]) & (100 * np.minimum(m, n[i]) >= percent * np.maximum(m, n[i]))
-            if low != high:
-                may &= block[rest] != block[i]
-            at = np.flatnonzero(may) + i + 1
-            if len(at):
-                apart = np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1, dtype=np.int64)
-                total = n[at] + n[i]
-                at = at[apart <= total - 2 * -(-percent * total // (100 + percent))]
-                a.append(np.minimum(node[at], node[i]))
-                b.append(np.maximum(node[at], node[i]))
-        join = lambda parts: np.concatenate(parts) if parts else np.empty(0, np.int64)
-        return pa.table({"a": join(a), "b": join(b)})
-
-    return dealt.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            parts = [b for b in (held, batch) if b is not None]
+            if not parts:
+                continue
+            rows = pa.Table.from_batches(parts).combine_chunks()
+            ends = _group_ends(*(rows.column(c).to_numpy() for c in ("key", "low", "high")))
+            # The last group may go on in the next batch.
+            cut = rows.num_rows if batch is None else int(np.searchsorted(ends, rows.num_rows))
+            held = next(iter(rows.slice(cut).to_batches()), None)
+            a, b = _possible_pairs(rows.slice(0, cut), ends[:cut], percent)
+            yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+
+    ordered = dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return ordered.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _group_ends(*keys: np.ndarray) -> np.ndarray:
+    """For each row of sorted keys, where its group ends."""
+    if not len(keys[0]):
+        return np.zeros(0, np.int64)
+    starts = np.flatnonzero(np.any([np.diff(k) != 0 for k in keys], axis=0)) + 1
+    edges = np.concatenate(([0], starts, [len(keys[0])]))
+    return np.repeat(edges[1:], np.diff(edges))
+
+
+def _possible_pairs(rows: pa.Table, ends: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs within groups that are in different components and that no bound rules out."""
+    names = ("node", "component", "n", "low", "high", "block")
+    node, component, n, low, high, block = (rows.column(c).to_numpy() for c in names)
+    bits = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(len(node), -1)
+    found, first, step = [np.empty((2, 0), np.int64)], np.arange(len(node)), 0
+    while len(first):
+        step += 1
+        first = first[first + step < ends[first]]
+        i, j = first, first + step
+        fit = (component[i] != component[j]) & (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j]))
+        fit &= (low[i] == high[i]) | (block[i] != block[j])
+        i, j = i[fit], j[fit]
+        apart = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
+        total = n[i] + n[j]
+        near = apart <= total - 2 * -(-percent * total // (100 + percent))
+        found.append(np.sort([node[i[near]], node[j[near]]], axis=0))
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+    return a, b
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -185,18 +210,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Two documents are linked when their shared shingles are at least
     ``percent`` % of all their shingles. A component is everything that links
-    reach, named by its smallest id. A text with fewer words than a shingle is
-    one shingle. A null text, or one without words, has none and links with
-    nothing.
+    reach, named by its smallest id. Rows may repeat, but different texts need
+    different ids. A text with fewer words than a shingle is one shingle. A null
+    text, or one without words, has none and links with nothing.
     """
     rows = written_back(incidence(docs, words, percent, frequent_shingles(docs, words)), "incidence")
     classes = rows.where("n > 0").groupBy("signature").agg(F.min("doc_id").alias("node"), F.first("n").alias("n"))
     classes = written_back(classes.where("node is not null"), "shingle_classes")
-    chosen = rows.join(classes.select(F.col("node").alias("doc_id"), "signature"), ["doc_id", "signature"])
-    chosen = chosen.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "n", "bitmap", "columns")
+    chosen = rows.select("doc_id", "signature", "n", "columns").join(
+        classes.select(F.col("node").alias("doc_id"), "signature"), ["doc_id", "signature"]
+    )
 
-    columns = chosen.select("node", "n", F.explode("columns").alias("key")).repartition("key")
-    shared = columns.groupBy("key").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    # Both uses of the repartitioned rows read the same columns, so they share one shuffle.
+    columns = chosen.select(F.col("doc_id").alias("node"), "n", F.explode("columns").alias("key")).repartition("key")
+    shared = columns.groupBy("key").agg(F.min(F.struct("node", "n")).alias("least"), F.count(F.lit(1)).alias("rows"))
+    shared = shared.where("rows > 1").select("key", F.col("least.node").alias("least"), "rows")
     entries = written_back(columns.join(shared, "key"), "shared_columns")
 
     bitmaps = rows.select(F.col("doc_id").alias("node"), F.col("n").alias("size"), "bitmap").dropDuplicates(["node"])

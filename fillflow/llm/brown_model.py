@@ -33,7 +33,7 @@ from fillflow.storage import written_back
 DELTA = 0.1
 CLASSES = 48
 CLUSTERED = 3000
-KNOWN = 150_000
+KNOWN = 100_000
 LONGEST_ENDING = 4
 EXCHANGE_ROUNDS = 12
 # The end mark is a token that no word can equal, since words hold no white space.

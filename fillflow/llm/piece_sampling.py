@@ -36,7 +36,7 @@ from fillflow.llm.tokens import mixed, slices
 
 SPACE = "▁"
 SHARPNESS = 1.0
-MOST_EDGES = 5_000_000
+MOST_EDGES = 4_000_000
 SLICE_ROWS = 256
 
 # Where a text falls into independent parts: at spaces, line breaks, and marks right after a letter.

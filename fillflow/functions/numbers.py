@@ -14,7 +14,9 @@ def as_decimal(text: Column, precision: int, scale: int) -> Column:
 def whole_number(text: Column) -> Column:
     """A whole number written as text ('2', '2.0', ' 3 ') to BIGINT; null when not whole."""
     d = text.try_cast("decimal(38,10)")
-    return F.when(d == F.floor(d), d.cast("long"))
+    # The cast rounds, so digits beyond its scale are looked for in the text.
+    fraction = text.rlike(r"^[^eE]*\.[0-9]*[1-9][^eE]*$")
+    return F.when((d == F.floor(d)) & ~fraction, F.floor(d).try_cast("long"))
 
 
 def bad_whole(text: Column) -> Column:

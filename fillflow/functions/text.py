@@ -38,14 +38,15 @@ def folder_of(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"^(.*)/[^/]*$", 1)
 
 
-# One CSV field under RFC 4180: a quoted field with doubled quotes inside, or
-# a run of characters without a comma. Used with regexp_extract_all.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and one CSV field under RFC 4180: a quoted field with doubled quotes
+# inside, or a run of characters without a comma. The possessive groups keep the
+# match from recursing, whatever the length of a field.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def split_csv_line(line: Column) -> Column:
     """A CSV line to its fields as ARRAY<STRING>, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

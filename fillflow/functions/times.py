@@ -12,14 +12,14 @@ SOURCE_ZONE = "America/Chicago"
 TARGET_ZONE = "America/New_York"
 
 # An ISO local date-time: date, 'T' or space, time, optional fraction.
-ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # The same followed by 'Z' or a numeric offset such as +00:00, -0500 or +01.
 ISO_ZONED = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)\z"
 )
 # Export files: space-separated, fraction of 1 to 9 digits.
-EXPORT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+EXPORT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 
 def parse_local(text: Column) -> Column:
@@ -49,7 +49,7 @@ def classify_time(text: Column, local: Column, utc: Column, zone: str = SOURCE_Z
 
     return (
         F.when(text.isNull(), F.lit(None).cast("string"))
-        .when(text.rlike(ISO_ZONED), F.lit("has_zone"))
+        .when(parse_local(F.regexp_extract(text, ISO_ZONED, 1)).isNotNull(), F.lit("has_zone"))
         .when(local.isNull(), F.lit("unparseable"))
         .when(back(utc) != local, F.lit("skipped"))
         .when((back(utc + hour) == local) | (back(utc - hour) == local), F.lit("repeated"))

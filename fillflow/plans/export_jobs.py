@@ -108,6 +108,8 @@ def read_periods(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("escape", '"')
+        .option("nullValue", "\\N")
+        .option("multiLine", "true")
         .csv(path)
     )
     typed = [F.col("line_no").cast("int").alias("line_no")] + [

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fillflow.functions.numbers import bad_decimal, bad_whole
 from fillflow.functions.text import clean_account_id
 from fillflow.functions.times import time_problem
-from fillflow.operators.joins import join_checked
 from fillflow.operators.merge import merge_fills
 from fillflow.operators.trips import round_trips
 from fillflow.schemas import FILL_COLUMNS, FILLS, MONEY, PRICE
@@ -132,14 +131,14 @@ def current_runs(runs: DataFrame) -> DataFrame:
 def _valid_runs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """The pages of valid accounts' runs (account text matched exactly) and their run table."""
     accounts = valid_accounts(spark, tables).select("account_id")
-    pages = join_checked(fill_pages(spark, tables), accounts, ["account_id"], "left_semi")
+    pages = fill_pages(spark, tables).join(accounts, ["account_id"], "left_semi")
     return pages, run_table(pages)
 
 
 def account_fills(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The fills of each account's current run, converted to typed New York fills."""
     chosen = current_runs(runs).select("fetch_id")
-    raw = join_checked(P.concat_fills(pages), chosen, ["fetch_id"], "left_semi")
+    raw = P.concat_fills(pages).join(chosen, ["fetch_id"], "left_semi")
     return to_fills(raw).select(*FILL_COLUMNS)
 
 
@@ -173,7 +172,7 @@ def ingest_account_fills(spark: SparkSession, tables: str) -> DataFrame:
 def account_fetch_status(spark: SparkSession, tables: str) -> DataFrame:
     """Per valid account: its runs, how many succeeded, and which one supplies its fills."""
     accounts = valid_accounts(spark, tables).select("account_id")
-    pages = join_checked(fill_pages(spark, tables), accounts, ["account_id"], "left_semi")
+    pages = fill_pages(spark, tables).join(accounts, ["account_id"], "left_semi")
     runs = run_table(pages)
     current = current_runs(runs).join(runs.select("fetch_id", "fills"), ["fetch_id"])
     per_account = runs.groupBy("account_id").agg(
@@ -217,7 +216,7 @@ def failed_runs(spark: SparkSession, tables: str) -> DataFrame:
         "fetch_id", l["account_id"].alias("account_id"), l["page"].alias("page"), walk_reason.alias("reason")
     )
     done = last.where(F.col("run_result") == "done").select("fetch_id")
-    checks = run_checks(join_checked(P.concat_fills(pages, walked=walked), done, ["fetch_id"], "left_semi"))
+    checks = run_checks(P.concat_fills(pages, walked=walked).join(done, ["fetch_id"], "left_semi"))
     accounts = pages.groupBy("fetch_id").agg(F.first("account_id").alias("account_id"))
     conversion = (
         checks.where(F.col("bad_time") | F.col("bad_number"))

@@ -12,7 +12,6 @@ from fillflow.functions.times import (
     time_problem,
     with_time_check,
 )
-from fillflow.operators.joins import join_checked
 from fillflow.operators.merge import merge_fills
 from fillflow.operators.trips import round_trips
 from fillflow.schemas import FILL_COLUMNS, MERGED_COLUMNS, MONEY_SUM
@@ -168,7 +167,7 @@ def daily_file_counts(spark: SparkSession, tables: str) -> DataFrame:
 def replace_account_days(store: DataFrame, new: DataFrame) -> DataFrame:
     """The store after a rerun: every new row, plus old rows of account-days the rerun lacks."""
     touched = new.select(*ACCOUNT_DAY).distinct()
-    kept = join_checked(store, touched, ACCOUNT_DAY, "left_anti")
+    kept = store.join(touched, ACCOUNT_DAY, "left_anti")
     return new.select(*MERGED_COLUMNS).unionByName(kept.select(*MERGED_COLUMNS))
 
 
@@ -183,7 +182,7 @@ def upsert_store(spark: SparkSession, store_path: str, new: DataFrame) -> None:
     new = new.select(*MERGED_COLUMNS)
     store = read_daily_store(spark, store_path)
     days = new.select("date").distinct()
-    touched_days = join_checked(store, days, ["date"], "left_semi")
+    touched_days = store.join(days, ["date"], "left_semi")
     rewritten = replace_account_days(touched_days, new)
     # Materialise before overwriting: the rewrite reads the folders it replaces.
     staged = run_folder(spark, "upsert_stage")

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fillflow.operators.joins import join_checked
 from fillflow.plans.ingest_jobs import (
     account_fills,
     clean_accounts,
@@ -93,7 +92,7 @@ def finished_batches(spark: SparkSession, root: str) -> set[int]:
 def apply_batch(spark: SparkSession, pages: DataFrame, plan: DataFrame, root: str, batch: int) -> None:
     """Replay the runs of one batch and rewrite the fills of the accounts it changes."""
     runs_of_batch = plan.where(F.col(BATCH) == batch).select("fetch_id")
-    batch_pages = join_checked(pages, runs_of_batch, ["fetch_id"], "left_semi")
+    batch_pages = pages.join(runs_of_batch, ["fetch_id"], "left_semi")
     runs = run_table(batch_pages)
     chosen = current_runs(runs)
     append_version(chosen.select(*CHOSEN_SCHEMA.fieldNames()), f"{root}/chosen", batch)
@@ -118,7 +117,7 @@ def resume_ingest(
     operator would stop it; calling again resumes after the last finished batch.
     """
     valid = clean_accounts(accounts).select("account_id")
-    mine = join_checked(pages, valid, ["account_id"], "left_semi")
+    mine = pages.join(valid, ["account_id"], "left_semi")
     plan = _plan(spark, mine, root, batch_days)
     done = finished_batches(spark, root)
     # One row per period of requests: a short list, read on the driver to order the batches.

@@ -8,7 +8,6 @@ wrote, read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillflow.operators.joins import join_checked
 from fillflow.operators.segments import label_positions, label_trips, signed_volume
 from fillflow.operators.trips import (
     DEFAULT_BY,
@@ -93,7 +92,7 @@ def latest_day_rows(store: DataFrame) -> DataFrame:
     latest = latest_days(store)
     dates = sorted(r["date"] for r in latest.select("date").distinct().collect())
     selected = store.where(F.col("date").isin(dates))
-    return join_checked(selected, latest, ["account_id", "date"], "left_semi")
+    return selected.join(latest, ["account_id", "date"], "left_semi")
 
 
 def latest_day_round_trips(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,6 +22,9 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": MICROS,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "escape": '"',
+    # Without a mark of its own, a null would be read back as empty text or the reverse.
+    "nullValue": "\\N",
+    "multiLine": "true",
 }
 
 
@@ -82,18 +85,22 @@ def read_fills_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_daily_store(merged: DataFrame, path: str) -> None:
     """Store merged fills as one folder per day, newest row first, replacing only the days present.
 
-    The partition column ``day`` is a copy of ``date``, so each file keeps
-    ``date`` as its last column.
+    The store is Parquet, so types, nulls and texts come back as they were. The
+    partition column ``day`` is a copy of ``date``.
     """
-    write_csv(
-        merged.withColumn("day", F.col("date")),
-        path,
-        order=[F.col("Timestamp").desc()],
-        partition_by=["day"],
-        dynamic=True,
+    order = ["day", F.col("Timestamp").desc()]
+    (
+        merged.withColumn("day", F.col("date"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(path)
     )
 
 
 def read_daily_store(spark: SparkSession, path: str) -> DataFrame:
     """Merged fills from a store written by ``write_daily_store``."""
-    return bind(read_csv_text(spark, path), MERGED)
+    stored = T.StructType([*MERGED.fields, T.StructField("day", T.DateType())])
+    return spark.read.schema(stored).parquet(path).select(*MERGED.fieldNames())

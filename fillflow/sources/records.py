@@ -23,7 +23,6 @@ from fillflow.functions.times import (
     parse_local,
     with_time_check,
 )
-from fillflow.operators.joins import join_checked
 from fillflow.schemas import FILL_COLUMNS, MONEY, PRICE
 
 TIME_REASONS = {
@@ -77,7 +76,7 @@ def failed_accounts(classified: DataFrame) -> DataFrame:
 
 def _with_account_failed(classified: DataFrame) -> DataFrame:
     failed = failed_accounts(classified).select("account_id", F.lit(True).alias("account_failed"))
-    return join_checked(classified, failed, ["account_id"], "left").withColumn(
+    return classified.join(failed, ["account_id"], "left").withColumn(
         "account_failed", F.coalesce(F.col("account_failed"), F.lit(False))
     )
 

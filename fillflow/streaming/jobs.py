@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fillflow.functions.times import SOURCE_ZONE, instant_micros, parse_local, time_problem
-from fillflow.operators.joins import join_checked
 from fillflow.operators.merge import merge_fills
 from fillflow.operators.trips import round_trips
 from fillflow.plans.ingest_jobs import (
@@ -24,7 +23,6 @@ from fillflow.plans.ingest_jobs import (
 )
 from fillflow.schemas import FILL_COLUMNS, FILLS, MERGED, MERGED_COLUMNS, ROUND_TRIPS
 from fillflow.sources import pages as P
-from fillflow.sources.files import read_daily_store, write_daily_store
 from fillflow.sources.records import classify_records, latest_versions, to_fills
 from fillflow.storage import read_table, run_folder
 from fillflow.streaming.logs import (
@@ -37,7 +35,6 @@ from fillflow.streaming.logs import (
 
 ACCOUNT_DAY = ["account_id", "date"]
 MARK = "_marker"
-FILES_PER_BATCH = 1
 MAX_DELAY_SECONDS = 3600
 
 RAW_LOG = T.StructType([*FILLS.fields, T.StructField("date", T.DateType())])
@@ -61,7 +58,7 @@ def table_stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
     # A glob for the same path: the file stream source takes a non-glob path as
     # its base folder, which fails when the table is a single file.
     pattern = f"{folder}/{name}[.]parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
+    return spark.readStream.schema(schema).parquet(pattern)
 
 
 # -- fills kept per account-day ------------------------------------------------
@@ -94,14 +91,14 @@ class AccountDayLogs:
 
         raw = read_log(spark, self.raw, RAW_LOG)
         failed = read_log(spark, self.failed, FAILED_LOG).select("account_id").distinct()
-        newly_failed_days = join_checked(raw, failing, ["account_id"], "left_semi").select(*ACCOUNT_DAY)
+        newly_failed_days = raw.join(failing, ["account_id"], "left_semi").select(*ACCOUNT_DAY)
         touched = fills.select(*ACCOUNT_DAY).unionByName(newly_failed_days).where(
             F.col("date").isNotNull()
         ).distinct()
         dates = [r["date"] for r in touched.select("date").distinct().collect()]
         rows = raw.where(F.col("date").isin(dates))
-        rows = join_checked(rows, touched, ACCOUNT_DAY, "left_semi")
-        rows = join_checked(rows, failed, ["account_id"], "left_anti")
+        rows = rows.join(touched, ACCOUNT_DAY, "left_semi")
+        rows = rows.join(failed, ["account_id"], "left_anti")
         merged = merge_fills(rows.select(*FILL_COLUMNS))
         marked = merged.withColumn(MARK, F.lit(False)).unionByName(
             touched.withColumn(MARK, F.lit(True)), allowMissingColumns=True
@@ -121,21 +118,15 @@ def stream_daily_merge(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_merge_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Run (or resume) the streaming daily merge under ``root``; return the store it keeps."""
-    logs = AccountDayLogs(root)
-    store = f"{root}/store"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = logs.handle(batch, batch_id)
-        dates = [r["date"] for r in touched.select("date").distinct().collect()]
-        if not dates:
-            return
-        current = logs.current_merged(spark).where(F.col("date").isin(dates))
-        write_daily_store(current, store)
+    """Run (or resume) the streaming daily merge under ``root``; return the store it keeps.
 
-    run_available(stream, handle, f"{root}/checkpoint")
-    current = logs.current_merged(spark)
-    return current if current.isEmpty() else read_daily_store(spark, store)
+    The store is the version log by day. Its current rows are those of the
+    last batch that touched an account-day, so an account-day that a batch
+    empties is gone.
+    """
+    logs = AccountDayLogs(root)
+    run_available(stream, lambda batch, batch_id: logs.handle(batch, batch_id), f"{root}/checkpoint")
+    return logs.current_merged(spark)
 
 
 def round_trips_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
@@ -147,7 +138,7 @@ def round_trips_stream(spark: SparkSession, stream: DataFrame, root: str) -> Dat
         touched = logs.handle(batch, batch_id)
         dates = [r["date"] for r in touched.select("date").distinct().collect()]
         merged = logs.current_merged(spark).where(F.col("date").isin(dates))
-        merged = join_checked(merged, touched, ACCOUNT_DAY, "left_semi")
+        merged = merged.join(touched, ACCOUNT_DAY, "left_semi")
         trips = round_trips(merged).withColumn(MARK, F.lit(False))
         marked = trips.unionByName(touched.withColumn(MARK, F.lit(True)), allowMissingColumns=True)
         append_version(marked, trips_log, batch_id, partition_by=["date"])
@@ -220,16 +211,16 @@ def page_ingest_stream(
     valid = clean_accounts(accounts).select("account_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        mine = join_checked(batch, valid, ["account_id"], "left_semi")
+        mine = batch.join(valid, ["account_id"], "left_semi")
         append_version(mine, pages_log, batch_id)
         touched = mine.select("fetch_id").distinct()
-        logged = join_checked(read_log(spark, pages_log, schema), touched, ["fetch_id"], "left_semi")
+        logged = read_log(spark, pages_log, schema).join(touched, ["fetch_id"], "left_semi")
         ended = run_table(logged.drop(BATCH)).where(F.col("run_result").isin("done", "failed"))
         append_version(ended, runs_log, batch_id)
         runs = latest_versions_of(read_log(spark, runs_log, ended.schema), ["fetch_id"]).drop(BATCH)
-        changed = join_checked(current_runs(runs), ended.select("account_id").distinct(), ["account_id"], "left_semi")
+        changed = current_runs(runs).join(ended.select("account_id").distinct(), ["account_id"], "left_semi")
         chosen = changed.select("fetch_id")
-        pages = join_checked(read_log(spark, pages_log, schema).drop(BATCH), chosen, ["fetch_id"], "left_semi")
+        pages = read_log(spark, pages_log, schema).drop(BATCH).join(chosen, ["fetch_id"], "left_semi")
         fills = to_fills(P.concat_fills(pages)).select(*FILL_COLUMNS)
         if not fills.isEmpty():
             write_account_fills(fills, fills_dir)
@@ -253,37 +244,33 @@ def stream_page_ingest(spark: SparkSession, tables: str) -> DataFrame:
 # -- arrival monitor --------------------------------------------------------------
 
 
-def arrival_stream(spark: SparkSession, stream: DataFrame, root: str, watermark: str = "1 day") -> DataFrame:
+def arrival_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Run (or resume) the hourly arrival monitor under ``root``; return one row per hour.
 
-    State is kept per (hour, account) by Spark's streaming aggregation, so the
-    distinct account count is exact; the watermark on ``received_at`` lets
-    Spark drop the state of hours long past.
+    Each batch logs its totals per hour and account, and the totals of all
+    batches are added up at the end. Records may therefore arrive in any order
+    and any time later.
     """
     log_dir = f"{root}/hours"
     local = parse_local(F.col("timeStamp"))
     delay_us = F.unix_micros(F.col("received_at")) - instant_micros(local, SOURCE_ZONE)
     late = (time_problem(F.col("timeStamp")) == "ok") & (delay_us > MAX_DELAY_SECONDS * 1_000_000)
-    per_hour = (
-        stream.withWatermark("received_at", watermark)
-        .groupBy(F.window("received_at", "1 hour").alias("w"), "account_id")
-        .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(late, 1)).alias("late"))
-        .select(F.col("w.start").alias("window_start"), "account_id", "records", "late")
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_version(batch, log_dir, batch_id)
-
-    query = (
-        per_hour.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+        per_hour = (
+            batch.groupBy(F.window("received_at", "1 hour").alias("w"), "account_id")
+            .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(late, 1)).alias("late"))
+            .select(F.col("w.start").alias("window_start"), "account_id", "records", "late")
+        )
+        append_version(per_hour, log_dir, batch_id)
+
+    run_available(stream, handle, f"{root}/checkpoint")
+    per_account = (
+        read_log(spark, log_dir, HOURS_LOG)
+        .groupBy("window_start", "account_id")
+        .agg(F.sum("records").alias("records"), F.sum("late").alias("late"))
     )
-    query.awaitTermination()
-    current = latest_versions_of(read_log(spark, log_dir, HOURS_LOG), ["window_start", "account_id"])
-    return current.groupBy("window_start").agg(
+    return per_account.groupBy("window_start").agg(
         F.sum("records").cast("long").alias("records"),
         F.count(F.lit(1)).alias("accounts"),
         F.sum("late").cast("long").alias("late"),

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillflow.llm.components import components
-from fillflow.llm.tokens import HashedWords, lower_words, shingle_set, slices, text_bytes
+from fillflow.llm.tokens import HashedWords, lower_words, remembered, shingle_set, slices, text_bytes
 from fillflow.storage import written_back
 
 BITMAP_BITS = 1024
@@ -53,7 +53,7 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """The shingles that most documents of a sample hold, the most frequent last (at most ``MOST_FREQUENT``)."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = HashedWords()
+        memory = remembered(HashedWords)
         for batch in slices(batches):
             found, counts = np.unique(np.concatenate(_sets(batch, words, memory)), return_counts=True)
             yield pa.record_batch([found.view(np.int64), counts], ["shingle", "n"])
@@ -70,7 +70,7 @@ def incidence(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -
     ordered = frequent[by_hash]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = HashedWords()
+        memory = remembered(HashedWords)
         for batch in slices(batches):
             sizes, signatures, bitmaps, columns = [], [], [], []
             for shingles in _sets(batch, words, memory):
@@ -115,7 +115,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
     """The pairs ``a, b`` whose overlap over all columns reaches the threshold."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = HashedWords()
+        memory = remembered(HashedWords)
         for batch in slices(batches):
             found = [s.tobytes() for s in _sets(batch, words, memory)]
             yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.binary())], ["node", "shingles"])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillflow.llm.sampling import labelled_sample
-from fillflow.llm.tokens import HashedWords, map_texts, mixed, text_bytes, windows
+from fillflow.llm.tokens import HashedWords, map_texts, mixed, remembered, text_bytes, windows
 
 BUCKETS = 1 << 18
 SAMPLE_PER_LABEL = 8000
@@ -96,7 +96,7 @@ def train(docs: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
 
     def fit(group: pa.Table) -> pa.Table:
         group = group.sort_by([("order", "ascending"), ("doc_id", "ascending")])
-        memory = ShapedWords()
+        memory = remembered(ShapedWords)
         rows = [buckets(t, memory) for t in text_bytes(group.column("text").combine_chunks())]
         learned = learn(rows, group.column("quality").to_numpy())
         return pa.table({"weights": pa.array([learned.astype(np.float32).tobytes()], pa.binary())})
@@ -116,7 +116,7 @@ def rate(docs: DataFrame, model: QualityModel, keep: dict[str, Column]) -> DataF
     """The columns ``keep`` names and ``score``, the probability of good quality, from ``text`` alone."""
 
     def start():
-        memory = ShapedWords()
+        memory = remembered(ShapedWords)
         return lambda texts: {"score": pa.array(model.score(text_bytes(texts), memory))}
 
     return map_texts(docs, "text", keep, start, "score double")

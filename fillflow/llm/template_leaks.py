@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillflow.llm.tokens import HashedWords, mixed, slices, text_bytes, windows
+from fillflow.llm.tokens import HashedWords, remembered, slices, text_bytes, windows
 
 WINDOW = 8
 LITERAL = 4
@@ -43,6 +43,7 @@ _TITLE, _STOP, _NUMBER, _UNIT, _EMPTY, _FLAGS = (np.uint64(x) for x in (1, 2, 4,
 _A_NUMBER, _A_UNIT, _A_NAME = (np.uint64(32 * k) for k in (1, 2, 3))
 _EDGES = b"\"'`.,:;!?()[]{}<>*#$%&|~_+=/\\-"
 _DIGIT = re.compile(rb"[0-9]")
+_SENTENCE_END = re.compile(rb"[.!?][\"')\]]*$")
 
 
 class TemplateWords(HashedWords):
@@ -50,11 +51,16 @@ class TemplateWords(HashedWords):
 
     def value(self, word: bytes) -> int:
         plain = word.strip(_EDGES)
-        text = plain.decode("utf-8", "replace")
-        lower = text.lower().encode("utf-8", "replace")
+        # Bytes have the same methods as text for ASCII letters, without decoding.
+        text = plain if plain.isascii() else plain.decode("utf-8", "replace")
+        lower = plain.lower() if plain.isascii() else text.lower().encode("utf-8", "replace")
         flags = int(text[:1].isupper() and (len(text) == 1 or not text.isupper()))
-        flags |= 2 * bool(re.search(rb"[.!?][\"')\]]*$", word)) | 4 * bool(_DIGIT.search(plain))
-        flags |= 8 * (lower in UNITS or word in UNITS) | 16 * (not plain and word not in UNITS)
+        if len(plain) < len(word) and _SENTENCE_END.search(word):
+            flags |= 2
+        if not plain.isalpha() and _DIGIT.search(plain):
+            flags |= 4
+        unit = lower in UNITS or word in UNITS
+        flags |= 8 * unit | 16 * (not plain and not unit)
         return super().value(lower) & ~31 | flags
 
 
@@ -80,7 +86,7 @@ def template_windows(rows: DataFrame, key: str, bits: np.ndarray | None = None)
     """``key, window, place, slots`` for each window with enough literal words (and its bit in ``bits``)."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = TemplateWords()
+        memory = remembered(TemplateWords)
         for batch in slices(batches):
             keys, found, places, slots = [], [], [], []
             for row, text in zip(batch.column(key).to_pylist(), text_bytes(batch.column("text"))):

@@ -6,6 +6,7 @@ six ASCII white-space characters only.
 """
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,12 @@ class HashedWords(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+@cache
+def remembered(kind: type[HashedWords]) -> HashedWords:
+    """One word memory of a kind per Python worker, so later tasks know the words of earlier ones."""
+    return kind()
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """64-bit values with their bits spread, so that any bits of them can serve as a hash."""
     values = (values ^ (values >> _SHIFT)) * _MIX

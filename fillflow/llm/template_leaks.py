@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillflow.llm.tokens import HashedWords, remembered, slices, text_bytes, windows
+from fillflow.storage import written_back
 
 WINDOW = 8
 LITERAL = 4
@@ -131,10 +132,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
     asked = items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("old"))
-    matched = (
+    # Written once, since two branches read the matches and the documents are large.
+    matched = written_back(
         template_windows(docs.where("doc_id is not null"), "doc_id", bits)
         .join(asked, "window")
-        .withColumn("shift", F.col("place") - F.col("item_place"))
+        .withColumn("shift", F.col("place") - F.col("item_place")),
+        "template_matches",
     )
     passage = ["doc_id", "item_id", "shift"]
     values = (

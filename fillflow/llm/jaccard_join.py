@@ -188,7 +188,7 @@ def _possible_pairs(rows: pa.Table, ends: np.ndarray, percent: int) -> tuple[np.
     """Pairs within groups that are in different components and that no bound rules out."""
     names = ("node", "component", "n", "low", "high", "block")
     node, component, n, low, high, block = (rows.column(c).to_numpy() for c in names)
-    bits = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(len(node), -1)
+    bits = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(-1, BITMAP_BITS // 64)
     found, first, step = [np.empty((2, 0), np.int64)], np.arange(len(node)), 0
     while len(first):
         step += 1

@@ -52,5 +52,15 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, words, percent, blo
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows, words, percent)
 
 
+def test_a_column_may_fill_several_arrow_batches(spark):
+    rows = documents()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows, 5, 80)
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -111,19 +111,58 @@ def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
     return F.lit(100) * F.least(n, m) >= F.lit(percent) * F.greatest(n, m)
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """A parity bitmap of at least half as many bits as there are shingles, so that it tells long texts apart too."""
+    size = max(64, 1 << (len(shingles) // 2).bit_length())
+    bits = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(bits.astype(np.uint8)).tobytes()
+
+
+def _bits_apart(left: bytes, right: bytes) -> int:
+    """The number of bits in which two bitmaps differ, the longer one folded to the length of the other."""
+    x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    length = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(b.reshape(-1, length), axis=0) for b in (x, y))
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+
+
+def _with_both(pairs: DataFrame, values: DataFrame, names: list[str]) -> DataFrame:
+    """``a, b`` and the columns ``names`` of both nodes, as ``left_`` and ``right_`` columns."""
+    for side, prefix in (("a", "left_"), ("b", "right_")):
+        pairs = pairs.join(values.select(F.col("node").alias(side), *(F.col(n).alias(prefix + n) for n in names)), side)
+    return pairs
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose overlap over all columns reaches the threshold."""
+    """The pairs ``a, b`` whose overlap over all columns reaches the threshold.
+
+    Whole sets are sent only for pairs that bitmaps in proportion to the sets leave possible.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = remembered(HashedWords)
         for batch in slices(batches):
-            found = [s.tobytes() for s in _sets(batch, words, memory)]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.binary())], ["node", "shingles"])
+            found = _sets(batch, words, memory)
+            columns = {
+                "node": batch.column("doc_id"),
+                "n": pa.array(map(len, found), pa.int64()),
+                "parities": pa.array(map(_parities, found), pa.binary()),
+                "shingles": pa.array((s.tobytes() for s in found), pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            total = np.add(*(batch.column(c).to_numpy() for c in ("left_n", "right_n")))
+            most = total - 2 * -(-percent * total // (100 + percent))
+            apart = map(_bits_apart, *(batch.column(c).to_pylist() for c in ("left_parities", "right_parities")))
+            near = np.fromiter(apart, np.int64, batch.num_rows) <= most
+            yield batch.select(["a", "b"]).filter(pa.array(near))
 
     def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 256):
             keep = []
-            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
+            for left, right in zip(*(batch.column(c).to_pylist() for c in ("left_shingles", "right_shingles"))):
                 x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
@@ -131,13 +170,16 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
 
     nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     needed = written_back(
-        _texts(docs).join(nodes, "doc_id", "left_semi").mapInArrow(sets, "node long, shingles binary"),
+        _texts(docs)
+        .join(nodes, "doc_id", "left_semi")
+        .mapInArrow(sets, "node long, n long, parities binary, shingles binary"),
         "shingle_sets",
-    ).dropDuplicates(["node"])
-    both = pairs.join(needed.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a").join(
-        needed.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"
     )
-    return both.select("a", "b", "left", "right").mapInArrow(overlaps, "a long, b long")
+    sketches = needed.select("node", "n", "parities").dropDuplicates(["node"])
+    near = _with_both(pairs, sketches, ["n", "parities"]).mapInArrow(possible, "a long, b long")
+    near = written_back(near, "possible_pairs")
+    whole = needed.select("node", "shingles").dropDuplicates(["node"])
+    return _with_both(near, whole, ["shingles"]).mapInArrow(overlaps, "a long, b long")
 
 
 def _unconnected(entries: DataFrame, percent: int) -> DataFrame:

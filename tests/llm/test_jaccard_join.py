@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from fillflow.llm import jaccard_join
@@ -62,5 +63,15 @@ def test_a_column_may_fill_several_arrow_batches(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows, 5, 80)
 
 
+@pytest.mark.parametrize("n, m", [(0, 3), (40, 40), (900, 1100), (300, 20_000)])
+def test_bitmaps_never_differ_in_more_bits_than_the_sets(n, m):
+    r = np.random.default_rng(n)
+    values = r.integers(0, 2**64, n + m, dtype=np.uint64)
+    left, right = np.unique(values[: n + m // 2]), np.unique(values[n:])
+    apart = jaccard_join._bits_apart(jaccard_join._parities(left), jaccard_join._parities(right))
+    assert apart <= len(np.setxor1d(left, right))
+    assert jaccard_join._bits_apart(jaccard_join._parities(left), jaccard_join._parities(left)) == 0
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -16,7 +16,7 @@ from fillflow.sources.exports import (
     validate_exports,
 )
 from fillflow.sources.files import read_daily_store, write_csv, write_daily_store
-from fillflow.storage import read_table, run_folder
+from fillflow.storage import read_table, run_folder, written_back
 
 PERIODS = ("day", "week", "month")
 ORGANIZED_COLUMNS = ["account_id", "period_start", "file_name", "line_no", *FILL_NAMES]
@@ -75,9 +75,9 @@ def organize(fills: DataFrame, period: str = "day") -> DataFrame:
 
 
 def write_periods(organized: DataFrame, path: str) -> None:
-    """One CSV with header per (account_id, period_start) folder; only present groups are replaced.
+    """CSV with header per (account_id, period_start) folder; only present groups are replaced.
 
-    Each group is written whole by one task as one file, newest fill first.
+    Newest fill first. The files of a large group follow each other in order.
     """
     write_csv(
         organized,
@@ -85,7 +85,6 @@ def write_periods(organized: DataFrame, path: str) -> None:
         order=[F.col("Timestamp").desc()],
         partition_by=["account_id", "period_start"],
         dynamic=True,
-        one_file=True,
     )
 
 
@@ -123,7 +122,7 @@ def organize_export_files(spark: SparkSession, tables: str, period: str = "day")
     lines = export_lines(spark, tables)
     organized = organize(split_valid(spark, lines, run_folder(spark, "export_quarantine")), period)
     path = run_folder(spark, f"organized_{period}")
-    write_periods(organized, path)
+    write_periods(written_back(organized, "organized_fills"), path)
     return read_periods(spark, path).select(*ORGANIZED_COLUMNS)
 
 

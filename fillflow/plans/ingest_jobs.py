@@ -97,14 +97,16 @@ def run_checks(raw: DataFrame) -> DataFrame:
     )
 
 
-def run_table(pages: DataFrame) -> DataFrame:
-    """One row per run: account, first and last request time, walk result and conversion checks."""
+def run_table(pages: DataFrame, walked: DataFrame) -> DataFrame:
+    """One row per run: account, first and last request time, walk result and conversion checks.
+
+    ``walked`` is the walk over ``pages``.
+    """
     times = pages.groupBy("fetch_id").agg(
         F.first("account_id").alias("account_id"),
         F.min("requested_at").alias("first_requested_at"),
         F.max("requested_at").alias("last_requested_at"),
     )
-    walked = P.walk(pages)
     results = walked.select("fetch_id", "run_result").distinct()
     checks = run_checks(P.concat_fills(pages, walked=walked))
     runs = times.join(results, ["fetch_id"], "left").join(checks, ["fetch_id"], "left")
@@ -128,29 +130,33 @@ def current_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def _valid_runs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    """The pages of valid accounts' runs (account text matched exactly) and their run table."""
-    accounts = valid_accounts(spark, tables).select("account_id")
-    pages = fill_pages(spark, tables).join(accounts, ["account_id"], "left_semi")
-    return pages, run_table(pages)
+def account_fills(pages: DataFrame) -> DataFrame:
+    """The fills of each account's current run, converted to typed New York fills."""
+    walked = P.walk(pages)
+    return fills_of_runs(pages, current_runs(run_table(pages, walked)), walked)
 
 
-def account_fills(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """The fills of each account's current run, converted to typed New York fills."""
-    chosen = current_runs(runs).select("fetch_id")
-    raw = P.concat_fills(pages).join(chosen, ["fetch_id"], "left_semi")
-    return to_fills(raw).select(*FILL_COLUMNS)
+def fills_of_runs(pages: DataFrame, chosen: DataFrame, walked: DataFrame) -> DataFrame:
+    """The typed fills of the runs in ``chosen``; only their pages are decoded."""
+    mine = pages.join(chosen.select("fetch_id"), ["fetch_id"], "left_semi")
+    fills = to_fills(P.concat_fills(mine, walked=walked)).select(*FILL_COLUMNS)
+    return written_back(fills, "current_fills")
+
+
+def _valid_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The pages of valid accounts' runs (account text matched exactly)."""
+    accounts = valid_accounts(spark, tables).select("account_id")
+    return fill_pages(spark, tables).join(accounts, ["account_id"], "left_semi")
 
 
 def write_account_fills(fills: DataFrame, path: str) -> None:
-    """One fills CSV per account, newest first, with a header."""
+    """One folder of fills CSV per account, newest first; the files of a busy account follow each other in order."""
     write_csv(
         fills.withColumn("account", F.col("account_id")),
         path,
         order=[F.col("Timestamp").desc_nulls_last()],
         partition_by=["account"],
         dynamic=True,
-        one_file=True,
     )
 
 
@@ -159,9 +165,8 @@ def read_account_fills(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_account_fills(spark: SparkSession, tables: str) -> DataFrame:
-    """The download job: each valid account's current fills, one file per account, read back."""
-    pages, runs = _valid_runs(spark, tables)
-    fills = account_fills(pages, runs)
+    """The download job: each valid account's current fills, one folder per account, read back."""
+    fills = account_fills(_valid_pages(spark, tables))
     path = run_folder(spark, "account_fills")
     if fills.isEmpty():
         return fills
@@ -173,7 +178,7 @@ def account_fetch_status(spark: SparkSession, tables: str) -> DataFrame:
     """Per valid account: its runs, how many succeeded, and which one supplies its fills."""
     accounts = valid_accounts(spark, tables).select("account_id")
     pages = fill_pages(spark, tables).join(accounts, ["account_id"], "left_semi")
-    runs = run_table(pages)
+    runs = run_table(pages, P.walk(pages))
     current = current_runs(runs).join(runs.select("fetch_id", "fills"), ["fetch_id"])
     per_account = runs.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("runs"),
@@ -239,9 +244,10 @@ def full_chain_round_trips(spark: SparkSession, tables: str) -> DataFrame:
     """
     from fillflow.plans.store_trips import write_round_trips
 
-    pages, runs = _valid_runs(spark, tables)
     fills_path = run_folder(spark, "account_fills")
-    fills = account_fills(pages, runs)
+    fills = account_fills(_valid_pages(spark, tables))
+    if fills.isEmpty():
+        return round_trips(merge_fills(fills))
     write_account_fills(fills, fills_path)
     store_path = run_folder(spark, "daily_store")
     write_daily_store(merge_fills(read_account_fills(spark, fills_path)), store_path)

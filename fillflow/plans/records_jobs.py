@@ -28,7 +28,7 @@ from fillflow.sources.records import (
     normalize_fill_records,
     classify_records,
 )
-from fillflow.storage import read_table, run_folder
+from fillflow.storage import read_table, run_folder, written_back
 
 MAX_DELAY_SECONDS = 3600
 ACCOUNT_DAY = ["account_id", "date"]
@@ -44,6 +44,13 @@ def normalized_fills(spark: SparkSession, tables: str) -> DataFrame:
     return normalize_fill_records(fill_records(spark, tables))
 
 
+def normalize_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The typed fills; rejected records and accounts with a bad time are written to tables of their own."""
+    record_rejects(spark, tables).write.parquet(run_folder(spark, "record_quarantine"))
+    failed_record_accounts(spark, tables).write.parquet(run_folder(spark, "failed_accounts"))
+    return normalized_fills(spark, tables)
+
+
 def record_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """The records the normaliser sets aside, with the reason for each."""
     return fill_record_rejects(fill_records(spark, tables))
@@ -175,19 +182,14 @@ def upsert_store(spark: SparkSession, store_path: str, new: DataFrame) -> None:
     """Rerun the daily job into a store folder, replacing each touched account-day.
 
     Only the days that receive new rows are rewritten, each whole (its other
-    accounts' rows carried over), by dynamic partition overwrite; every other
-    day folder is left as it is. Running it twice with the same input gives the
-    same store.
+    accounts' rows carried over). Readers see all of them change at once.
+    Running it twice with the same input gives the same store.
     """
-    new = new.select(*MERGED_COLUMNS)
+    new = written_back(new.select(*MERGED_COLUMNS), "upsert_rows")
     store = read_daily_store(spark, store_path)
     days = new.select("date").distinct()
     touched_days = store.join(days, ["date"], "left_semi")
-    rewritten = replace_account_days(touched_days, new)
-    # Materialise before overwriting: the rewrite reads the folders it replaces.
-    staged = run_folder(spark, "upsert_stage")
-    write_daily_store(rewritten, staged)
-    write_daily_store(read_daily_store(spark, staged), store_path)
+    write_daily_store(replace_account_days(touched_days, new), store_path)
 
 
 def upsert_daily_store(spark: SparkSession, tables: str) -> DataFrame:

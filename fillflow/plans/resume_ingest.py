@@ -7,7 +7,7 @@ A job folder holds everything a restart needs:
   runs requested after those of every earlier batch.
 * ``chosen``: a version log (one partition per batch) of the run each
   account's fills came from after that batch.
-* ``fills``: one fills file per account, rewritten whole when a batch picks a
+* ``fills``: one folder of fills per account, rewritten whole when a batch picks a
   newer run for it.
 * ``progress``: one marker per finished batch, written last.
 
@@ -24,15 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fillflow.plans.ingest_jobs import (
-    account_fills,
     clean_accounts,
     current_runs,
     fill_pages,
+    fills_of_runs,
     read_account_fills,
     run_table,
     write_account_fills,
 )
 from fillflow.schemas import FILLS
+from fillflow.sources import pages as P
 from fillflow.storage import read_table, run_folder
 from fillflow.streaming.logs import BATCH, append_version, read_log
 
@@ -93,10 +94,11 @@ def apply_batch(spark: SparkSession, pages: DataFrame, plan: DataFrame, root: st
     """Replay the runs of one batch and rewrite the fills of the accounts it changes."""
     runs_of_batch = plan.where(F.col(BATCH) == batch).select("fetch_id")
     batch_pages = pages.join(runs_of_batch, ["fetch_id"], "left_semi")
-    runs = run_table(batch_pages)
+    walked = P.walk(batch_pages)
+    runs = run_table(batch_pages, walked)
     chosen = current_runs(runs)
     append_version(chosen.select(*CHOSEN_SCHEMA.fieldNames()), f"{root}/chosen", batch)
-    fills = account_fills(batch_pages, runs)
+    fills = fills_of_runs(batch_pages, chosen, walked)
     if not fills.isEmpty():
         write_account_fills(fills, f"{root}/fills")
     marker = spark.createDataFrame([(runs.count(),)], PROGRESS_SCHEMA)

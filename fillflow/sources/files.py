@@ -5,6 +5,8 @@ otherwise, and a CSV schema given to the reader binds columns by position. The
 helpers here keep spaces, write microseconds, and bind columns by header name.
 """
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,20 +36,16 @@ def write_csv(
     order: Sequence[Column | str] = (),
     partition_by: Sequence[str] = (),
     dynamic: bool = False,
-    one_file: bool = False,
 ) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header.
 
     With ``order`` the rows are globally sorted (range-partitioned, so part
     files follow each other in order). With ``partition_by`` each partition
     folder is sorted by ``order``; a large folder is split over several
-    tasks whose files follow each other in order. With ``one_file`` every
-    folder is written by one task as one file instead. ``dynamic`` replaces
-    only the partition folders present in ``df``.
+    tasks whose files follow each other in order. ``dynamic`` replaces only
+    the partition folders present in ``df``.
     """
-    if partition_by and one_file:
-        out = df.repartition(*partition_by).sortWithinPartitions(*partition_by, *order)
-    elif partition_by:
+    if partition_by:
         out = df.repartitionByRange(*partition_by, *order).sortWithinPartitions(
             *partition_by, *order
         )
@@ -82,25 +80,38 @@ def read_fills_csv(spark: SparkSession, path: str) -> DataFrame:
     return bind(read_csv_text(spark, path), FILLS)
 
 
+# Which version of each day is current: the greatest one published.
+_PUBLISHED = T.StructType([T.StructField("day", T.DateType()), T.StructField("version", T.StringType())])
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
 def write_daily_store(merged: DataFrame, path: str) -> None:
-    """Store merged fills as one folder per day, newest row first, replacing only the days present.
+    """Store merged fills by day, newest row first, replacing only the days present.
 
     The store is Parquet, so types, nulls and texts come back as they were. The
-    partition column ``day`` is a copy of ``date``.
+    rows are written as a new version of their days. One small file, written
+    last, makes that version current, so a write that stops half-way changes
+    nothing for readers. One job writes to a store at a time.
     """
+    spark = merged.sparkSession
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     order = ["day", F.col("Timestamp").desc()]
+    rows = f"{path}/rows/{version}"
     (
         merged.withColumn("day", F.col("date"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
+        .write.partitionBy("day")
+        .parquet(rows)
     )
+    stored = T.StructType([*MERGED.fields, _PUBLISHED["day"]])
+    days = spark.read.schema(stored).parquet(rows).select("day").distinct()
+    days.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{path}/published")
 
 
 def read_daily_store(spark: SparkSession, path: str) -> DataFrame:
-    """Merged fills from a store written by ``write_daily_store``."""
-    stored = T.StructType([*MERGED.fields, T.StructField("day", T.DateType())])
-    return spark.read.schema(stored).parquet(path).select(*MERGED.fieldNames())
+    """The current merged fills of a store written by ``write_daily_store``."""
+    published = spark.read.schema(_PUBLISHED).parquet(f"{path}/published")
+    current = published.groupBy("day").agg(F.max("version").alias("version")).collect()
+    folders = [f"{path}/rows/{r.version}/day={r.day or _NO_DAY}" for r in current]
+    return spark.read.schema(MERGED).parquet(*folders) if folders else spark.createDataFrame([], MERGED)

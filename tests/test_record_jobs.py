@@ -62,6 +62,40 @@ def test_upsert_twice_changes_nothing(spark, sf001):
     assert once == twice
 
 
+def test_a_write_that_stops_before_its_end_leaves_the_store_as_it_was(spark, sf001, monkeypatch):
+    from pyspark.sql import DataFrameReader
+
+    from fillflow.sources.files import read_daily_store, write_daily_store
+    from fillflow.storage import read_table, run_folder
+
+    path = run_folder(spark, "stopped_write")
+    rows = read_table(spark, sf001, "daily_store")
+    write_daily_store(rows, path)
+    before = sorted(read_daily_store(spark, path).collect())
+    changed = rows.withColumn("Volume", F.col("Volume") + 1)
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        # The rows are written; reading their days back, to publish them, fails.
+        patch.setattr(DataFrameReader, "parquet", stop)
+        write_daily_store(changed, path)
+    assert sorted(read_daily_store(spark, path).collect()) == before
+    write_daily_store(changed, path)
+    assert sorted(read_daily_store(spark, path).collect()) == sorted(changed.select(*rows.columns).collect())
+
+
+def test_normalising_keeps_rejects_and_failed_accounts(spark, sf001, monkeypatch, tmp_path):
+    monkeypatch.setattr(jobs, "run_folder", lambda spark, job: f"{tmp_path}/{job}")
+    jobs.normalize_records(spark, sf001)
+    rejected = spark.read.parquet(f"{tmp_path}/record_quarantine")
+    assert sorted(map(str, rejected.collect())) == sorted(map(str, jobs.record_rejects(spark, sf001).collect()))
+    failed = {r.account_id for r in spark.read.parquet(f"{tmp_path}/failed_accounts").collect()}
+    times = jobs.fill_time_check(spark, sf001).where("problem <> 'ok'")
+    assert failed == {r.account_id for r in times.collect()}
+
+
 def test_merge_keeps_totals_and_is_idempotent(spark, sf001):
     from fillflow.operators.merge import merge_fills
 

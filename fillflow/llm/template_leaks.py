@@ -3,16 +3,19 @@
 Texts are rewritten as templates: numbers, names and units become typed
 placeholders, and all other words are lower-cased and stripped of punctuation.
 Windows of template words are hash-joined between documents and benchmark items.
-Where windows match at the same distance from each other, the values in their
-slots are compared: a question with new values is a leak only if each old value
-was always replaced by the same new one.
+Where windows match at the same distance from each other, they form a passage,
+and the values in their slots are compared: a question with new values is a leak
+only if each old value was always replaced by the same new one.
 
 * A number is a word with a digit in it. A unit is one of ``UNITS`` right after a
   number. A name is a capitalised word that does not start a sentence.
 * A window needs ``LITERAL`` words that are not placeholders, as one of
   placeholders alone says nothing.
 * An item is in a document when ``COVERED`` of its windows are found there with
-  consistent slots. Items shorter than a window match nothing.
+  consistent slots.
+* An item without any such window, because it is short or dense in numbers and
+  names, is in a document that holds all its words in order, with the same values
+  and arithmetic signs. Case and punctuation do not matter.
 
 Documents send a window to the join only if a bit array of fixed size, filled
 from the benchmark, has its bit set. The join is therefore small and also right
@@ -20,6 +23,7 @@ for a benchmark of any size. Null texts count as empty.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillflow.llm.tokens import HashedWords, remembered, slices, text_bytes, windows
-from fillflow.storage import written_back
+from fillflow.llm.tokens import HashedWords, mixed, remembered, slices, text_bytes, windows
 
 WINDOW = 8
 LITERAL = 4
@@ -43,6 +46,10 @@ UNITS = frozenset(
 _TITLE, _STOP, _NUMBER, _UNIT, _EMPTY, _FLAGS = (np.uint64(x) for x in (1, 2, 4, 8, 16, 31))
 _A_NUMBER, _A_UNIT, _A_NAME = (np.uint64(32 * k) for k in (1, 2, 3))
 _EDGES = b"\"'`.,:;!?()[]{}<>*#$%&|~_+=/\\-"
+# The edges that change neither a number's value nor a calculation.
+_MARKS = b"\"'`,:;!?()[]{}#&|~_\\"
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _DIGIT = re.compile(rb"[0-9]")
 _SENTENCE_END = re.compile(rb"[.!?][\"')\]]*$")
 
@@ -65,9 +72,18 @@ class TemplateWords(HashedWords):
         return super().value(lower) & ~31 | flags
 
 
-def template(text: bytes, memory: TemplateWords) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+class ExactWords(HashedWords):
+    """Word to the hash of its plain form, with its signs if it is a number or has nothing else; 0 for punctuation."""
+
+    def value(self, word: bytes) -> int:
+        plain = word.strip(_EDGES)
+        if not plain or _DIGIT.search(plain):
+            plain = word.lstrip(_MARKS).rstrip(_MARKS + b"." + b"*" * bool(plain))
+        return super().value(plain.decode("utf-8", "replace").lower().encode("utf-8", "replace")) if plain else 0
+
+
+def template(words: list[bytes], memory: TemplateWords) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The words that count, their template codes, and which of them are slots."""
-    words = text.split()
     codes = memory.of(words)
     full = (codes & _EMPTY) == 0
     flags, at = codes[full], np.flatnonzero(full)
@@ -83,40 +99,78 @@ def template(text: bytes, memory: TemplateWords) -> tuple[list[bytes], np.ndarra
     return [words[i] for i in at] if len(at) < len(words) else words, out, number | unit | name
 
 
-def template_windows(rows: DataFrame, key: str, bits: np.ndarray | None = None) -> DataFrame:
-    """``key, window, place, slots`` for each window with enough literal words (and its bit in ``bits``)."""
+def exact_runs(codes: np.ndarray, lengths: list[int]) -> np.ndarray:
+    """A hash of every run of so many consecutive words, for each of ``lengths``."""
+    powers = np.cumprod(np.full(len(codes), _ODD))
+    back = np.cumprod(np.full(len(codes), _INVERSE))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * powers)))
+    runs = [mixed((sums[n:] - sums[:-n]) * back[: len(codes) - n + 1] + np.uint64(n)) for n in lengths if n <= len(codes)]
+    return np.concatenate(runs) if runs else codes[:0]
+
+
+def template_windows(
+    rows: DataFrame, key: str, bits: np.ndarray | None = None, lengths: list[int] | None = None
+) -> DataFrame:
+    """``key, window, place, slots, offsets, words`` for each window with enough literal words (and its bit in ``bits``).
+
+    ``offsets`` are the slots' places in the window. ``words`` is null except for
+    windows that are exact runs of so many words. Those are the runs of the given
+    ``lengths``, or without ``lengths`` the whole text if it has no other window.
+    """
+
+    def usable(hashes: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        filled = np.concatenate(([0], np.cumsum(slot)))
+        use = filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - LITERAL
+        return use & has_bit(hashes)
+
+    def has_bit(hashes: np.ndarray) -> np.ndarray:
+        if bits is None:
+            return np.ones(len(hashes), bool)
+        return bits[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = remembered(TemplateWords)
+        memory, exact = remembered(TemplateWords), remembered(ExactWords)
         for batch in slices(batches):
-            keys, found, places, slots = [], [], [], []
+            out = []
             for row, text in zip(batch.column(key).to_pylist(), text_bytes(batch.column("text"))):
-                words, codes, slot = template(text, memory)
-                hashes = windows(codes, WINDOW)
-                if not len(hashes):
-                    continue
-                filled = np.concatenate(([0], np.cumsum(slot)))
-                use = filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - LITERAL
-                if bits is not None:
-                    use &= bits[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-                for at in np.flatnonzero(use).tolist():
-                    keys.append(row)
-                    found.append(int(hashes[at].view(np.int64)))
-                    places.append(at)
-                    values = (words[at + k].strip(_EDGES) for k in np.flatnonzero(slot[at : at + WINDOW]))
-                    slots.append([v.decode("utf-8", "replace") for v in values])
-            yield pa.record_batch(
-                [
-                    pa.array(keys, pa.int64()),
-                    pa.array(found, pa.int64()),
-                    pa.array(places, pa.int64()),
-                    pa.array(slots, pa.list_(pa.string())),
-                ],
-                [key, "window", "place", "slots"],
-            )
-
+                every = text.split()
+                words, codes, slot = template(every, memory)
+                hashes, before = windows(codes, WINDOW), len(out)
+                readings = [(hashes, slot, usable(hashes, slot))] if len(hashes) else []
+                for hashes, slot, use in readings:
+                    for at in np.flatnonzero(use).tolist():
+                        offsets = np.flatnonzero(slot[at : at + WINDOW]).tolist()
+                        values = [words[at + k].strip(_EDGES).decode("utf-8", "replace") for k in offsets]
+                        out.append((row, int(hashes[at].view(np.int64)), at, values, offsets, None))
+                if lengths or lengths is None and len(out) == before:
+                    codes = exact.of(every)
+                    codes = codes[codes > 0]
+                    runs = exact_runs(codes, lengths or [len(codes)] if len(codes) else [])
+                    size = len(codes) if lengths is None else None
+                    for run in np.unique(runs[has_bit(runs)]).view(np.int64).tolist():
+                        out.append((row, run, 0, [], [], size))
+            columns = zip(*out) if out else [()] * 6
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    names = [key, "window", "place", "slots", "offsets", "words"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.int64()]
     source = rows.select(F.col(key).cast("long").alias(key), F.col("text").cast("string").alias("text"))
-    return source.mapInArrow(emit, f"{key} long, window long, place long, slots array<string>")
+    schema = f"{key} long, window long, place long, slots array<string>, offsets array<long>, words long"
+    return source.mapInArrow(emit, schema)
+
+
+def consistent(passage: list[dict]) -> tuple[list[int], int]:
+    """The places of a passage's windows that count, and how many different slot values were replaced.
+
+    Each window has its ``place`` in the item, its slots' ``offsets``, and their
+    ``old`` and ``new`` values. None count if an old value has several new ones.
+    """
+    ways: dict[str, set] = defaultdict(set)
+    for w in passage:
+        for old, new in zip(w["old"], w["new"]):
+            ways[old].add(new)
+    places = [w["place"] for w in passage] if all(len(news) == 1 for news in ways.values()) else []
+    return places, sum(news != {old} for old, news in ways.items())
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -129,32 +183,34 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     high = F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("bit")
     bits = np.zeros(1 << FILTER_BITS, bool)
     bits[items.select(high).distinct().toArrow().column("bit").to_numpy()] = True
+    lengths = sorted(r.words for r in items.where("words is not null").select("words").distinct().collect())
 
     sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
-    asked = items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("old"))
-    # Written once, since two branches read the matches and the documents are large.
-    matched = written_back(
-        template_windows(docs.where("doc_id is not null"), "doc_id", bits)
-        .join(asked, "window")
-        .withColumn("shift", F.col("place") - F.col("item_place")),
-        "template_matches",
+    asked = items.select(
+        "item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("old"), F.col("offsets")
     )
-    passage = ["doc_id", "item_id", "shift"]
-    values = (
-        matched.select(*passage, F.explode(F.arrays_zip("old", F.col("slots").alias("new"))).alias("slot"))
-        .select(*passage, "slot.old", "slot.new")
-        .distinct()
-        .groupBy(*passage, "old")
-        .agg(F.count(F.lit(1)).alias("values"), F.max(F.when(F.col("old") != F.col("new"), 1).otherwise(0)).alias("new"))
-        .groupBy(*passage)
-        .agg(F.max("values").alias("values"), F.sum("new").alias("changed"))
+    # A passage has each window of its item at most once, so its list is no longer than the item.
+    window = F.struct(F.col("item_place").alias("place"), "offsets", "old", F.col("slots").alias("new"))
+    passages = (
+        template_windows(docs.where("doc_id is not null"), "doc_id", bits, lengths)
+        .drop("offsets", "words")
+        .join(asked, "window")
+        .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        .agg(F.collect_list(window).alias("passage"))
+        .select("doc_id", "item_id", "passage")
     )
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            places, changed = zip(*map(consistent, batch.column("passage").to_pylist())) if batch.num_rows else ((), ())
+            columns = [batch.column(0), batch.column(1), pa.array(places, pa.list_(pa.int64())), pa.array(changed, pa.int64())]
+            yield pa.record_batch(columns, ["doc_id", "item_id", "places", "changed"])
+
     return (
-        matched.select(*passage, "item_place")
-        .join(values, passage, "left")
-        .where("values is null or values = 1")
+        passages.mapInArrow(judge, "doc_id long, item_id long, places array<long>, changed long")
+        .select("doc_id", "item_id", "changed", F.explode("places").alias("place"))
         .groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("item_place").alias("found"), F.coalesce(F.max("changed"), F.lit(0)).alias("changed_slots"))
+        .agg(F.countDistinct("place").alias("found"), F.max("changed").alias("changed_slots"))
         .join(sizes, "item_id")
         .withColumn("covered", F.col("found") / F.col("windows"))
         .where(F.col("covered") >= COVERED)

@@ -28,5 +28,16 @@ def test_questions_with_new_values_are_found(spark):
     assert got == {(1, 1): 0, (2, 1): 3, (5, 1): 0}
 
 
+def test_items_without_a_template_window_are_found_verbatim(spark):
+    capital, sum_of = "What is the capital of France?", "Compute 12 + 7 - 3 * 4 + 18 / 6"
+    docs = [
+        (1, f"Quiz. **{capital}** Paris, of course."),
+        (2, f"Now {sum_of}, please."),
+        (3, "What is the capital of Spain? Compute 12 - 7 + 3 * 4 + 18 / 6"),
+        (4, "the capital of France"),
+    ]
+    assert found(spark, docs, [(1, capital), (2, sum_of), (3, ""), (4, "?")]) == {(1, 1): 0, (2, 2): 0}
+
+
 def test_no_rows(spark):
     assert found(spark, [], [(1, QUESTION)]) == found(spark, DOCS.items(), []) == {}

@@ -4,11 +4,13 @@ Texts are rewritten as templates: numbers, names and units become typed
 placeholders, and all other words are lower-cased and stripped of punctuation.
 Windows of template words are hash-joined between documents and benchmark items.
 Where windows match at the same distance from each other, they form a passage,
-and the values in their slots are compared: a question with new values is a leak
-only if each old value was always replaced by the same new one.
+and the values in their slots are compared. A window counts if each value is
+unchanged or replaced by the new value that most slots with the same old value
+got in that passage.
 
 * A number is a word with a digit in it. A unit is one of ``UNITS`` right after a
-  number. A name is a capitalised word that does not start a sentence.
+  number. A name is a capitalised word. One that starts a sentence may be a name
+  or not, so windows with such a word are matched under both readings.
 * A window needs ``LITERAL`` words that are not placeholders, as one of
   placeholders alone says nothing.
 * An item is in a document when ``COVERED`` of its windows are found there with
@@ -23,7 +25,7 @@ for a benchmark of any size. Null texts count as empty.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,8 +84,8 @@ class ExactWords(HashedWords):
         return super().value(plain.decode("utf-8", "replace").lower().encode("utf-8", "replace")) if plain else 0
 
 
-def template(words: list[bytes], memory: TemplateWords) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The words that count, their template codes, and which of them are slots."""
+def template(words: list[bytes], memory: TemplateWords) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """The words that count, their template codes, which of them are slots, and which are names only if read so."""
     codes = memory.of(words)
     full = (codes & _EMPTY) == 0
     flags, at = codes[full], np.flatnonzero(full)
@@ -92,11 +94,12 @@ def template(words: list[bytes], memory: TemplateWords) -> tuple[list[bytes], np
     begins[1:] = stops[at[1:] - 1] > np.concatenate(([0], stops))[at[:-1]]
     number = (flags & _NUMBER) > 0
     unit = ((flags & _UNIT) > 0) & np.concatenate(([False], number[:-1])) if len(at) else number
-    name = ((flags & _TITLE) > 0) & ~begins & ~number & ~unit
+    title = ((flags & _TITLE) > 0) & ~number & ~unit
+    name = title & ~begins
     out = flags & ~_FLAGS
     for where, code in ((number, _A_NUMBER), (unit, _A_UNIT), (name, _A_NAME)):
         out[where] = code
-    return [words[i] for i in at] if len(at) < len(words) else words, out, number | unit | name
+    return [words[i] for i in at] if len(at) < len(words) else words, out, number | unit | name, title & begins
 
 
 def exact_runs(codes: np.ndarray, lengths: list[int]) -> np.ndarray:
@@ -134,9 +137,13 @@ def template_windows(
             out = []
             for row, text in zip(batch.column(key).to_pylist(), text_bytes(batch.column("text"))):
                 every = text.split()
-                words, codes, slot = template(every, memory)
+                words, codes, slot, maybe = template(every, memory)
                 hashes, before = windows(codes, WINDOW), len(out)
                 readings = [(hashes, slot, usable(hashes, slot))] if len(hashes) else []
+                if len(hashes) and maybe.any():
+                    hashes, named = windows(np.where(maybe, _A_NAME, codes), WINDOW), slot | maybe
+                    touched = np.concatenate(([0], np.cumsum(maybe)))
+                    readings.append((hashes, named, usable(hashes, named) & (touched[WINDOW:] > touched[:-WINDOW])))
                 for hashes, slot, use in readings:
                     for at in np.flatnonzero(use).tolist():
                         offsets = np.flatnonzero(slot[at : at + WINDOW]).tolist()
@@ -163,14 +170,22 @@ def consistent(passage: list[dict]) -> tuple[list[int], int]:
     """The places of a passage's windows that count, and how many different slot values were replaced.
 
     Each window has its ``place`` in the item, its slots' ``offsets``, and their
-    ``old`` and ``new`` values. None count if an old value has several new ones.
+    ``old`` and ``new`` values. Where new values are equally frequent, an unchanged
+    one comes first. After it, the first one is taken for a number, as two equal
+    quantities may become different ones, and none for a name.
     """
-    ways: dict[str, set] = defaultdict(set)
-    for w in passage:
-        for old, new in zip(w["old"], w["new"]):
-            ways[old].add(new)
-    places = [w["place"] for w in passage] if all(len(news) == 1 for news in ways.values()) else []
-    return places, sum(news != {old} for old, news in ways.items())
+    slots = {w["place"] + k: pair for w in passage for k, *pair in zip(w["offsets"], w["old"], w["new"])}
+    ways: dict[str, Counter] = defaultdict(Counter)
+    for _, (old, new) in sorted(slots.items()):
+        ways[old][new] += 1
+    allowed = {}
+    for old, times in ways.items():
+        (new, most), *others = times.most_common(2)
+        tied = bool(others) and others[0][1] == most
+        clear = not tied or times[old] < most and any(c.isdigit() for c in old)
+        allowed[old] = {old, new} if clear else {old}
+    places = [w["place"] for w in passage if all(new in allowed[old] for old, new in zip(w["old"], w["new"]))]
+    return places, sum(any(new != old for new in times) for old, times in ways.items())
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -189,7 +204,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     asked = items.select(
         "item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("old"), F.col("offsets")
     )
-    # A passage has each window of its item at most once, so its list is no longer than the item.
+    # A passage has each window of its item at most once a reading, so its list is no longer than the item.
     window = F.struct(F.col("item_place").alias("place"), "offsets", "old", F.col("slots").alias("new"))
     passages = (
         template_windows(docs.where("doc_id is not null"), "doc_id", bits, lengths)

@@ -39,5 +39,21 @@ def test_items_without_a_template_window_are_found_verbatim(spark):
     assert found(spark, docs, [(1, capital), (2, sum_of), (3, ""), (4, "?")]) == {(1, 1): 0, (2, 2): 0}
 
 
+COWS = (
+    "On the farm near our village there are 5 cows and 5 goats that eat grass every morning before the farmer "
+    "brings them back into the old barn for the night, how many animals?"
+)
+PEARS = "Tom has 5 apples and 3 pears. Tom gives 2 apples to his sister and eats one. Tom then buys 4 pears, how many are left?"
+
+
+def test_one_odd_value_costs_only_its_own_windows(spark):
+    docs = [
+        (1, COWS.replace("5 goats", "6 goats")),
+        (2, COWS.replace("5 cows", "7 cows").replace("5 goats", "9 goats")),
+        (3, PEARS.replace("Tom", "Ben").replace("5", "8").replace("3", "6").replace("2", "7").replace("4", "9")),
+    ]
+    assert found(spark, docs, [(1, COWS), (2, PEARS)]) == {(1, 1): 1, (2, 1): 1, (3, 2): 5}
+
+
 def test_no_rows(spark):
     assert found(spark, [], [(1, QUESTION)]) == found(spark, DOCS.items(), []) == {}

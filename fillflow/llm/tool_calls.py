@@ -56,7 +56,7 @@ def call_levels(uses: DataFrame) -> DataFrame:
 
 
 def link(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call, and one per result without a call.
+    """One row per call, and one per result that is not linked to a call.
 
     ``calls`` has ``conv_id, turn, call_id, tool, arguments`` (JSON text),
     ``results`` has ``conv_id, turn, call_id, content``, and ``tools`` has
@@ -64,9 +64,11 @@ def link(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     ``call_id``, ``tool``, ``level`` (null in a cycle and without a call),
     ``problems`` (sorted, empty when there are none) and ``json``.
 
-    Exact repeats of a row count once. Of several results with one identifier,
-    the earliest is linked. Calls that share an identifier are all kept and
-    marked. Rows without ``conv_id`` or ``call_id`` link with nothing.
+    Exact repeats of a row count once, except for results without ``conv_id`` or
+    ``call_id``, which may be different ones. Of several results with one
+    identifier, the earliest is linked, and the others get rows of their own.
+    Calls that share an identifier are all kept and marked. Rows without
+    ``conv_id`` or ``call_id`` link with nothing.
     """
     calls = calls.select("conv_id", "turn", "call_id", "tool", "arguments").distinct()
     key = ["conv_id", "call_id"]
@@ -102,7 +104,22 @@ def link(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     use_state = uses.groupBy(*key).agg(
         F.count_if(F.col("exists").isNull()).alias("lost"), F.count_if("exists").alias("kept_uses")
     )
-    answer = results.groupBy(*key).agg(F.min(F.struct("turn", "content")).alias("answer"), F.lit(True).alias("answered"))
+    results = results.select(*key, F.struct("turn", "content").alias("answer"))
+    named = results.where("conv_id is not null and call_id is not null").distinct()
+    answer = named.groupBy(*key).agg(F.min("answer").alias("answer"), F.lit(True).alias("answered"))
+    # ``called`` is false, not null, where the identifier has a call.
+    repeated = (
+        named.join(answer.select(*key, F.col("answer").alias("linked")), key)
+        .where("not answer <=> linked")
+        .join(ids, key, "left")
+        .select(
+            *key,
+            "answer",
+            F.when(F.col("same_id").isNotNull(), False).alias("called"),
+            F.array(F.lit("repeated result")).alias("problems"),
+        )
+    )
+    nameless = results.where("conv_id is null or call_id is null")
     linked = (
         parsed.withColumn("called", F.lit(True))
         .join(ids, key, "left")
@@ -110,6 +127,7 @@ def link(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
         .join(levels, key, "left")
         .join(answer, key, "full")
     )
+    linked = repeated.unionByName(nameless, allowMissingColumns=True).unionByName(linked, allowMissingColumns=True)
     level = F.coalesce("level", F.when(F.col("called") & (F.coalesce("kept_uses", F.lit(0)) == 0), 0))
     more = F.expr(
         """array_compact(array(

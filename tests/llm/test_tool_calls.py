@@ -54,5 +54,20 @@ def test_broken_calls_are_kept_and_marked(spark):
     assert problems["orphan"] == {"no call"} and json.loads(got[9, "orphan"].json)["result"] == "text"
 
 
+def test_every_result_has_a_row(spark):
+    calls = spark.createDataFrame([(1, 1, "a", "add", '{"x": 1, "y": 1}')], CALLS)
+    results = [(1, 2, "a", "first"), (1, 3, "a", "again"), (1, 4, "b", "p"), (1, 5, "b", "q"), (1, 6, None, "r"), (1, 6, None, "r")]
+    tools = spark.createDataFrame(TOOLS, "tool string, name string, type string, required boolean")
+    rows = link(calls, spark.createDataFrame(results, RESULTS), tools).collect()
+    assert sorted((json.loads(r.json)["result"], r.problems) for r in rows) == [
+        ("again", ["repeated result"]),
+        ("first", []),
+        ("p", ["no call"]),
+        ("q", ["no call", "repeated result"]),
+        ("r", ["no call"]),
+        ("r", ["no call"]),
+    ]
+
+
 def test_no_rows(spark):
     assert linked(spark, [], []) == {}

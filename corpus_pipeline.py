@@ -10,22 +10,46 @@ next one starts, so a failure costs one stage.
 4. Benchmark decontamination drops documents that hold a benchmark item.
 5. Encoding adds the token ids of a sampled segmentation.
 
-All stages but the last return the columns of ``documents``. Rows without a
-``doc_id`` cannot be told apart from others, so no stage drops them as a copy.
+All stages but the last return the columns of ``documents``. A ``doc_id`` may be
+missing or repeated, so stages 2 to 4 number the rows and decide by that number.
+Of equal documents the one with the smallest ``doc_id`` stays.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillflow.llm import exact_dedup, jaccard_join, language_kernel, piece_sampling, queries, template_leaks
 from fillflow.storage import run_folder, written_back
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose ``doc_id`` is in ``dropped``."""
-    return docs.join(written_back(dropped.select("doc_id").distinct(), "dropped_documents"), "doc_id", "left_anti").select(
-        docs.columns
-    )
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, stored so that every later step sees the same ones."""
+    return written_back(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    """The numbered rows as operators take them, with the number as their id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered rows less those whose number is a ``doc_id`` of ``dropped``, without their numbers."""
+    numbers = written_back(dropped.select(F.col("doc_id").alias(ROW)).distinct(), "dropped_documents")
+    return rows.join(numbers, ROW, "left_anti").drop(ROW)
+
+
+def _all_but_first(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """The numbers of all rows but the first of each group, by ``order`` and then ``doc_id``.
+
+    ``groups`` has ``doc_id``, which is the row's number, and ``group``. Only groups of several rows need be in it.
+    """
+    places = rows.select(ROW, F.struct(*order, F.col("doc_id").isNull(), "doc_id", ROW).alias("place"))
+    members = written_back(groups.withColumnRenamed("doc_id", ROW).join(places, ROW), "document_groups")
+    first = members.groupBy("group").agg(F.min("place").alias("place")).select(F.col(f"place.{ROW}").alias(ROW))
+    return members.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,15 +59,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _without(docs, exact_dedup.deduplicate(docs).where("not kept"))
+    rows = _numbered(docs)
+    copies = exact_dedup.deduplicate(_by_number(rows)).where("group_size > 1")
+    longest = -F.coalesce(F.length("text"), F.lit(0))
+    return _without(rows, _all_but_first(rows, copies.select("doc_id", F.col("keep_id").alias("group")), longest))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _without(docs, jaccard_join.near_duplicates(docs).where("component_id <> doc_id"))
+    rows = _numbered(docs)
+    found = jaccard_join.near_duplicates(_by_number(rows))
+    return _without(rows, _all_but_first(rows, found.select("doc_id", F.col("component_id").alias("group"))))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _without(docs, template_leaks.leaks(docs, queries.table(spark, sf_dir, "benchmark")))
+    rows = _numbered(docs)
+    return _without(rows, template_leaks.leaks(_by_number(rows), queries.table(spark, sf_dir, "benchmark")))
 
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fillflow.llm import (
     brown_model,
     exact_dedup,
+    fill_in_middle,
     jaccard_join,
     language_kernel,
     main_text,
@@ -104,3 +105,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose texts are equal but for white space, and which of them stays."""
     return exact_dedup.deduplicate(table(spark, folder, "documents"))
+
+
+def _hex_digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the output and of the text rebuilt from it."""
+    moved = fill_in_middle.rearrange(table(spark, folder, "documents"))
+    return moved.withColumn("output_sha256", _hex_digest(F.col("output"))).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+        _hex_digest(fill_in_middle.restored()).alias("restored_sha256"),
+    )

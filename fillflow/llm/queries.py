@@ -21,6 +21,7 @@ from fillflow.llm import (
     quality_model,
     shard_packing,
     template_leaks,
+    vector_codes,
 )
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -118,3 +119,10 @@ def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
         _hex_digest(fill_in_middle.restored()).alias("restored_sha256"),
     )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every complete vector, with its error and that of all vectors with its label."""
+    coded, codebooks = vector_codes.compress(table(spark, folder, "embeddings"))
+    found = vector_codes.with_label_errors(coded).select("vec_id", "code", "error", "label_error")
+    return found.withColumn("codebooks_sha256", F.lit(vector_codes.codebooks_digest(codebooks)))

@@ -19,6 +19,7 @@ from fillflow.llm import (
     main_text,
     piece_sampling,
     quality_model,
+    repeated_passages,
     shard_packing,
     template_leaks,
     vector_codes,
@@ -126,3 +127,9 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     coded, codebooks = vector_codes.compress(table(spark, folder, "embeddings"))
     found = vector_codes.with_label_errors(coded).select("vec_id", "code", "error", "label_error")
     return found.withColumn("codebooks_sha256", F.lit(vector_codes.codebooks_digest(codebooks)))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes or more that occur elsewhere, as a digest."""
+    left = repeated_passages.remove_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

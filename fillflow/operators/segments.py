@@ -1,28 +1,37 @@
-"""Running sums and flat-to-flat segments, distributed.
+"""Running values and flat-to-flat segments of ordered groups.
 
-A running position is a prefix sum over a group of rows in a total order. A
-plain window partitioned by the group would sort a whole group in one task; an
-account's history, or one busy account-day, can be a large share of all rows.
-So the prefix sum is computed in blocks:
+A running position is a prefix sum over a group of rows in a total order. When
+every group fits in a task (``groups_fit`` counts them), one sort of the groups
+gives all running values, and later steps on the same groups need no shuffle.
+
+An account's history, or one busy account-day, can also be a large share of all
+rows. Then the running value is computed in blocks, so no task sorts a group:
 
 1. Rows get a block number that is monotone in the order (for fills, the
    minute of their time). The window runs per (group, block).
 2. Block totals are pre-aggregated map-side, and a small window over the block
-   totals of each group gives every block the sum of all earlier blocks.
-3. Each row adds its block's offset to its in-block running sum.
+   totals of each group gives every block the value of all earlier blocks.
+3. Each row combines its block's offset with the running value in its block.
 
-The only full shuffle is the one that clusters rows by (group, block); the
-block totals are at most one row per group and minute.
+Both ways give the same rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fillflow.functions.times import minute_index
 
 BLOCK = "_block"
+# Groups of up to so many rows are sorted whole, each in one task.
+GROUP_ROWS = 1_000_000
+
+
+def groups_fit(rows: DataFrame, keys: Sequence[str | Column], together: int = 1) -> bool:
+    """Whether no ``together`` groups of ``keys`` can have more than ``GROUP_ROWS`` rows."""
+    busiest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return (busiest or 0) * together <= GROUP_ROWS
 
 
 def signed_volume(side: Column, volume: Column) -> Column:
@@ -36,49 +45,46 @@ def _with_block(df: DataFrame, block: Column | None) -> DataFrame:
     return df.withColumn(BLOCK, block if block is not None else minute_index(F.col("Timestamp")))
 
 
-def _block_offsets(df: DataFrame, keys: Sequence[str], value: str, prefix: str) -> DataFrame:
-    """Per (keys, block): the sum of ``value`` over all earlier blocks and over the whole group."""
-    totals = df.groupBy(*keys, BLOCK).agg(F.sum(value).alias("_block_sum"))
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    return totals.select(
-        *keys,
-        BLOCK,
-        F.coalesce(F.sum("_block_sum").over(earlier), F.lit(0)).alias(f"{prefix}_before"),
-        F.sum("_block_sum").over(whole).alias(f"{prefix}_total"),
-    )
+def _up_to_here(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def running_sum(
+def running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
     value: Column,
     name: str,
+    largest: bool = False,
     block: Column | None = None,
-    keep_total: bool = False,
+    whole: bool = False,
+    total: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over this and all earlier rows of the same ``keys``.
 
-    ``order`` must be a total order within each group and ``block`` a column
-    that never decreases along it (by default the minute of ``Timestamp``).
-    With ``keep_total`` the group's whole sum is kept as ``name + '_total'``.
+    With ``largest`` it is the greatest value so far instead; for structs this carries
+    the latest row along when their first field grows with the order. ``order`` must be a total order
+    within each group and ``block`` a column that never decreases along it (by default the minute of
+    ``Timestamp``). Keys must not be null. ``whole`` sorts each group in one task. ``total`` names a
+    column for the value of the whole group.
     """
-    keys = list(keys)
+    keys, combined = list(keys), F.max if largest else F.sum
+    if whole:
+        out = df.withColumn(name, combined(value).over(_up_to_here(keys, order)))
+        return out.withColumn(total, combined(value).over(Window.partitionBy(*keys))) if total else out
     x = _with_block(df, block).withColumn("_value", value)
-    in_block = (
-        Window.partitionBy(*keys, BLOCK)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = x.withColumn("_local", F.sum("_value").over(in_block))
-    offsets = _block_offsets(x, keys, "_value", "_off")
-    out = local.join(offsets, [*keys, BLOCK]).withColumn(
-        name, (F.col("_off_before") + F.col("_local")).cast("long")
+    local = x.withColumn("_local", combined("_value").over(_up_to_here([*keys, BLOCK], order)))
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = x.groupBy(*keys, BLOCK).agg(combined("_value").alias("_in_block"))
+    offsets = offsets.select(
+        *keys,
+        BLOCK,
+        combined("_in_block").over(earlier).alias("_before"),
+        *([combined("_in_block").over(Window.partitionBy(*keys)).alias(total)] if total else []),
     )
-    if keep_total:
-        out = out.withColumn(f"{name}_total", F.col("_off_total").cast("long"))
-    return out.drop("_value", "_local", "_off_before", "_off_total")
+    before, here = F.col("_before"), F.col("_local")
+    both = F.greatest(before, here) if largest else F.coalesce(before + here, here)
+    return local.join(offsets, [*keys, BLOCK]).withColumn(name, both).drop("_value", "_local", "_before")
 
 
 def label_positions(
@@ -86,12 +92,11 @@ def label_positions(
     by: Sequence[str],
     order: Sequence[str],
     block: Column | None = None,
+    whole: bool = False,
 ) -> DataFrame:
     """Add ``position``: the net signed volume after each row, from 0 in each ``by`` group."""
-    out = running_sum(
-        df, by, order, signed_volume(F.col("Side"), F.col("Volume")), "position", block
-    )
-    return out.drop(BLOCK)
+    signed = signed_volume(F.col("Side"), F.col("Volume"))
+    return running(df, by, order, signed, "position", block=block, whole=whole).drop(BLOCK)
 
 
 def label_trips(
@@ -99,6 +104,7 @@ def label_trips(
     by: Sequence[str],
     order: Sequence[str],
     block: Column | None = None,
+    whole: bool = False,
 ) -> DataFrame:
     """Add ``position``, ``trip`` and ``closed`` to merged fills.
 
@@ -107,14 +113,12 @@ def label_trips(
     ``closed`` is false for the rows after the group's last flat point.
     """
     by = list(by)
-    positioned = running_sum(
-        df, by, order, signed_volume(F.col("Side"), F.col("Volume")), "position", block
-    ).withColumn("_flat", (F.col("position") == 0).cast("long"))
-    counted = running_sum(
-        positioned, by, order, F.col("_flat"), "_flats", keep_total=True
-    )
+    signed = signed_volume(F.col("Side"), F.col("Volume"))
+    flat = (F.col("position") == 0).cast("long")
+    positioned = running(df, by, order, signed, "position", block=block, whole=whole).withColumn("_flat", flat)
+    counted = running(positioned, by, order, F.col("_flat"), "_flats", block=block, whole=whole, total="_closed")
     return (
         counted.withColumn("trip", F.lit(1) + F.col("_flats") - F.col("_flat"))
-        .withColumn("closed", F.col("trip") <= F.col("_flats_total"))
-        .drop("_flat", "_flats", "_flats_total", BLOCK)
+        .withColumn("closed", F.col("trip") <= F.col("_closed"))
+        .drop("_flat", "_flats", "_closed", BLOCK)
     )

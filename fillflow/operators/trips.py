@@ -100,9 +100,13 @@ def round_trips(
     by: Sequence[str] = DEFAULT_BY,
     prices: str = "by_side",
     extra: Sequence[str] = (),
+    whole: bool = False,
 ) -> DataFrame:
-    """Round trips of merged fills: ``by`` columns, trip, the eight report fields, then ``extra``."""
+    """Round trips of merged fills: ``by`` columns, trip, the eight report fields, then ``extra``.
+
+    ``whole`` sorts each ``by`` group in one task, for groups that fit.
+    """
     by = list(by)
-    labelled = label_trips(merged, by, trip_order(by))
+    labelled = label_trips(merged, by, trip_order(by), whole=whole)
     trips = summarize_trips(labelled, by, prices)
     return trips.select(*by, "trip", *TRIP_FIELDS, *extra)

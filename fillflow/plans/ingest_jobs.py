@@ -242,7 +242,7 @@ def full_chain_round_trips(spark: SparkSession, tables: str) -> DataFrame:
     Each step writes its output to the shared folder and the next step reads
     it back, so a lost executor never recomputes the whole chain.
     """
-    from fillflow.plans.store_trips import write_round_trips
+    from fillflow.plans.store_trips import stored_trips, write_round_trips
 
     fills_path = run_folder(spark, "account_fills")
     fills = account_fills(_valid_pages(spark, tables))
@@ -251,5 +251,5 @@ def full_chain_round_trips(spark: SparkSession, tables: str) -> DataFrame:
     write_account_fills(fills, fills_path)
     store_path = run_folder(spark, "daily_store")
     write_daily_store(merge_fills(read_account_fills(spark, fills_path)), store_path)
-    trips = round_trips(read_daily_store(spark, store_path))
+    trips = stored_trips(read_daily_store(spark, store_path))
     return write_round_trips(trips, run_folder(spark, "round_trips"))

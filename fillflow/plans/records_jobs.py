@@ -13,6 +13,7 @@ from fillflow.functions.times import (
     with_time_check,
 )
 from fillflow.operators.merge import merge_fills
+from fillflow.operators.segments import groups_fit
 from fillflow.operators.trips import round_trips
 from fillflow.schemas import FILL_COLUMNS, MERGED_COLUMNS, MONEY_SUM
 from fillflow.sources.files import (
@@ -226,8 +227,13 @@ def store_vs_records_days(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def raw_fills_to_round_trips(raw: DataFrame) -> DataFrame:
-    """Round trips per account-day of raw fill rows: normalise, merge, cut, summarise."""
-    return round_trips(merge_fills(normalize_fill_records(raw)))
+    """Round trips per account-day of raw fill rows: normalise, merge, cut, summarise.
+
+    A New York day holds times of two Chicago days at most, so counting the raw days bounds it.
+    """
+    day = F.substring("timeStamp", 1, 10)
+    fit = groups_fit(raw, ["account_id", day], together=2)
+    return round_trips(merge_fills(normalize_fill_records(raw)), whole=fit)
 
 
 def fills_to_round_trips(spark: SparkSession, tables: str) -> DataFrame:

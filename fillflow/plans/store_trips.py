@@ -5,10 +5,13 @@ returns a DataFrame; only ``round_trips_job`` writes, and it returns what it
 wrote, read back.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fillflow.operators.segments import label_positions, label_trips, signed_volume
+from fillflow.functions.numbers import round_cents
+from fillflow.operators.segments import groups_fit, label_positions, label_trips, signed_volume
 from fillflow.operators.trips import (
     DEFAULT_BY,
     finish_trips,
@@ -22,13 +25,33 @@ from fillflow.sources.files import bind, read_csv_text, write_csv
 from fillflow.storage import read_table, run_folder
 
 
+# What a fill's row shows of its trip.
+TRIP_VALUES = {
+    "_first_side": f"min_by(Side, struct({', '.join(trip_order(DEFAULT_BY))}))",
+    "_size": "sum(Volume)",
+    "_pnl": "sum(PnL)",
+    "_fees": "sum(Fees)",
+}
+
+
 def daily_store(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "daily_store")
 
 
+def labelled_store(spark: SparkSession, tables: str, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
+    """Every stored merged fill with its position, trip and whether the trip closes."""
+    store = daily_store(spark, tables)
+    return label_trips(store, by, trip_order(by), whole=groups_fit(store, by))
+
+
+def stored_trips(store: DataFrame, by: Sequence[str] = DEFAULT_BY, prices: str = "by_side") -> DataFrame:
+    """Round trips of merged fills that are stored, so that counting their groups first is cheap."""
+    return round_trips(store, by, prices, whole=groups_fit(store, by))
+
+
 def store_round_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Round trips of every account-day of the store, not written anywhere."""
-    return round_trips(daily_store(spark, tables))
+    return stored_trips(daily_store(spark, tables))
 
 
 def write_round_trips(trips: DataFrame, path: str) -> DataFrame:
@@ -44,24 +67,20 @@ def round_trips_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def running_position(spark: SparkSession, tables: str) -> DataFrame:
     """Net position after every stored merged fill within its account-day."""
-    by = list(DEFAULT_BY)
-    return label_positions(daily_store(spark, tables), by, trip_order(by)).select(
-        *MERGE_KEY, "position"
-    )
+    by, store = list(DEFAULT_BY), daily_store(spark, tables)
+    positioned = label_positions(store, by, trip_order(by), whole=groups_fit(store, by))
+    return positioned.select(*MERGE_KEY, "position")
 
 
 def trip_segments(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored merged fill with the trip it belongs to and whether that trip closes."""
-    by = list(DEFAULT_BY)
-    return label_trips(daily_store(spark, tables), by, trip_order(by)).select(
-        *MERGE_KEY, "trip", "closed"
-    )
+    return labelled_store(spark, tables).select(*MERGE_KEY, "trip", "closed")
 
 
 def open_tails(spark: SparkSession, tables: str) -> DataFrame:
     """Per account-day that never returns to flat after some fills: those fills' count, volume and start."""
     by = list(DEFAULT_BY)
-    labelled = label_trips(daily_store(spark, tables), by, trip_order(by))
+    labelled = labelled_store(spark, tables, by)
     last = F.struct(*trip_order(by))
     return (
         labelled.where(~F.col("closed"))
@@ -97,7 +116,7 @@ def latest_day_rows(store: DataFrame) -> DataFrame:
 
 def latest_day_round_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Round trips of each account's most recent stored day only."""
-    return round_trips(latest_day_rows(daily_store(spark, tables)))
+    return stored_trips(latest_day_rows(daily_store(spark, tables)))
 
 
 def latest_day_scan(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,14 +129,14 @@ def latest_day_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def round_trips_by_contract(spark: SparkSession, tables: str) -> DataFrame:
     """Trips per account and contract over the whole history, positions carried across days."""
-    return round_trips(daily_store(spark, tables), by=("account_id", "Contract")).select(
+    return stored_trips(daily_store(spark, tables), by=("account_id", "Contract")).select(
         "account_id", "Contract", "trip", *TRIP_FIELDS[1:]
     )
 
 
 def round_trips_by_contract_day(spark: SparkSession, tables: str) -> DataFrame:
     """Trips per account, day and contract, so that different contracts never close each other."""
-    return round_trips(daily_store(spark, tables), by=("account_id", "date", "Contract")).select(
+    return stored_trips(daily_store(spark, tables), by=("account_id", "date", "Contract")).select(
         "account_id", "date", "Contract", "trip", *TRIP_FIELDS[1:]
     )
 
@@ -125,7 +144,7 @@ def round_trips_by_contract_day(spark: SparkSession, tables: str) -> DataFrame:
 def overnight_round_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Trips per account over its whole history, one position across all contracts and days."""
     by = ["account_id"]
-    labelled = label_trips(daily_store(spark, tables), by, trip_order(by))
+    labelled = labelled_store(spark, tables, by)
     trips = summarize_trips(labelled, by)
     return trips.select(
         "account_id", "trip", F.col("_first_date").alias("date"), *TRIP_FIELDS
@@ -134,12 +153,12 @@ def overnight_round_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 def round_trips_by_direction(spark: SparkSession, tables: str) -> DataFrame:
     """Round trips with conventional prices: a long trip enters at its buy mean."""
-    return round_trips(daily_store(spark, tables), prices="by_direction")
+    return stored_trips(daily_store(spark, tables), prices="by_direction")
 
 
 def _store_trip_summaries(spark: SparkSession, tables: str) -> DataFrame:
     by = list(DEFAULT_BY)
-    labelled = label_trips(daily_store(spark, tables), by, trip_order(by))
+    labelled = labelled_store(spark, tables, by)
     return summarize_trips(labelled, by)
 
 
@@ -153,7 +172,7 @@ def trip_durations(spark: SparkSession, tables: str) -> DataFrame:
 def mixed_contract_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Round trips whose fills span two or more contracts."""
     by = list(DEFAULT_BY)
-    labelled = label_trips(daily_store(spark, tables), by, trip_order(by))
+    labelled = labelled_store(spark, tables, by)
     # Distinct contracts per trip are few, so collecting them per trip is bounded.
     summary = (
         labelled.where(F.col("closed"))
@@ -169,21 +188,35 @@ def mixed_contract_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trip_fill_detail(spark: SparkSession, tables: str) -> DataFrame:
-    """Every merged fill of a closed trip with its trip's type, size and result."""
-    by = list(DEFAULT_BY)
-    labelled = label_trips(daily_store(spark, tables), by, trip_order(by)).where(F.col("closed"))
-    trips = summarize_trips(labelled, by).select(
-        *by, "trip", "Type", "Size", F.col("PnL").alias("trip_pnl")
-    )
-    return labelled.join(trips, [*by, "trip"]).select(
-        *MERGE_KEY, "Volume", "date", "trip", "Type", "Size", "trip_pnl"
+    """Every merged fill of a closed trip with its trip's type, size and result.
+
+    When whole account-days are sorted anyway, the trip's values come from a window on the same sort.
+    Otherwise a trip may be too large for one task, and its summary is joined.
+    """
+    by, store = list(DEFAULT_BY), daily_store(spark, tables)
+    whole = groups_fit(store, by)
+    labelled = label_trips(store, by, trip_order(by), whole=whole).where(F.col("closed"))
+    key = [*by, "trip"]
+    values = {name: F.expr(value) for name, value in TRIP_VALUES.items()}
+    if whole:
+        detailed = labelled.withColumns({name: v.over(Window.partitionBy(*key)) for name, v in values.items()})
+    else:
+        detailed = labelled.join(labelled.groupBy(*key).agg(*[v.alias(name) for name, v in values.items()]), key)
+    return detailed.select(
+        *MERGE_KEY,
+        "Volume",
+        "date",
+        "trip",
+        F.when(F.col("_first_side") == "Sell", "Short").otherwise("Long").alias("Type"),
+        F.col("_size").cast("long").alias("Size"),
+        round_cents(F.coalesce("_pnl", F.lit(0)) - F.coalesce("_fees", F.lit(0))).alias("trip_pnl"),
     )
 
 
 def volume_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Per account-day: stored volume against trip sizes plus the open tail."""
     by = list(DEFAULT_BY)
-    labelled = label_trips(daily_store(spark, tables), by, trip_order(by))
+    labelled = labelled_store(spark, tables, by)
     # Closed rows make up the trips, so their volume is the sum of trip sizes.
     sums = labelled.groupBy(*by).agg(
         F.sum("Volume").cast("long").alias("volume"),

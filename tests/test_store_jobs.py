@@ -2,6 +2,7 @@
 
 import pytest
 
+from fillflow.operators import segments
 from fillflow.plans import store_reports, store_sql, store_trips
 from tests.conftest import assert_same_rows, duck
 
@@ -37,6 +38,22 @@ def test_store_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
 
 
+IN_BLOCKS = [c for c in CASES if c[0].__name__ in ("round_trips_job", "trip_segments", "trip_fill_detail", "overnight_round_trips")]
+
+
+@pytest.mark.parametrize("job,sql", IN_BLOCKS, ids=[c[0].__name__ for c in IN_BLOCKS])
+def test_groups_too_large_for_a_task_match_sql(spark, sf001, monkeypatch, job, sql):
+    monkeypatch.setattr(segments, "GROUP_ROWS", 3)
+    assert_same_rows(job(spark, sf001), duck(sf001), sql)
+
+
+def test_round_trips_sort_their_table_once(spark, sf001):
+    for job in (store_trips.store_round_trips, store_trips.trip_fill_detail):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1
+        assert plan.count("hashpartitioning") == 1
+
+
 def test_every_closed_trip_is_balanced(spark, sf001):
     rows = store_trips.volume_reconciliation(spark, sf001).where("NOT balanced").count()
     assert rows == 0

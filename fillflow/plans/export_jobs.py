@@ -15,7 +15,7 @@ from fillflow.sources.exports import (
     typed_export_fills,
     validate_exports,
 )
-from fillflow.sources.files import read_daily_store, write_csv, write_daily_store
+from fillflow.sources.files import read_daily_store, unmarked, write_csv, write_daily_store
 from fillflow.storage import read_table, run_folder, written_back
 
 PERIODS = ("day", "week", "month")
@@ -114,7 +114,7 @@ def read_periods(spark: SparkSession, path: str) -> DataFrame:
     typed = [F.col("line_no").cast("int").alias("line_no")] + [
         F.col(f.name).cast(f.dataType).alias(f.name) for f in FILLS.fields[1:]
     ]
-    return text.select("account_id", "period_start", "file_name", *typed)
+    return unmarked(text).select("account_id", "period_start", "file_name", *typed)
 
 
 def organize_export_files(spark: SparkSession, tables: str, period: str = "day") -> DataFrame:
@@ -206,10 +206,13 @@ def duplicate_export_files(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def merged_exports(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily merge of every valid exported fill, not written anywhere."""
+    return merge_fills(split_valid(spark, export_lines(spark, tables)).select(*FILL_COLUMNS))
+
+
 def export_daily_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The daily job fed from exported files: merge valid fills and store them by day."""
-    fills = split_valid(spark, export_lines(spark, tables)).select(*FILL_COLUMNS)
     path = run_folder(spark, "export_daily_store")
-    write_daily_store(merge_fills(fills), path)
+    write_daily_store(merged_exports(spark, tables), path)
     return read_daily_store(spark, path)
-

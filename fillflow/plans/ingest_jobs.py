@@ -164,9 +164,14 @@ def read_account_fills(spark: SparkSession, path: str) -> DataFrame:
     return bind(read_csv_text(spark, path), FILLS)
 
 
+def current_fills(spark: SparkSession, tables: str) -> DataFrame:
+    """The fills of every valid account's current run."""
+    return account_fills(_valid_pages(spark, tables))
+
+
 def ingest_account_fills(spark: SparkSession, tables: str) -> DataFrame:
     """The download job: each valid account's current fills, one folder per account, read back."""
-    fills = account_fills(_valid_pages(spark, tables))
+    fills = current_fills(spark, tables)
     path = run_folder(spark, "account_fills")
     if fills.isEmpty():
         return fills
@@ -245,7 +250,7 @@ def full_chain_round_trips(spark: SparkSession, tables: str) -> DataFrame:
     from fillflow.plans.store_trips import stored_trips, write_round_trips
 
     fills_path = run_folder(spark, "account_fills")
-    fills = account_fills(_valid_pages(spark, tables))
+    fills = current_fills(spark, tables)
     if fills.isEmpty():
         return round_trips(merge_fills(fills))
     write_account_fills(fills, fills_path)

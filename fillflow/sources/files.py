@@ -3,6 +3,9 @@
 Spark's CSV writer trims spaces and cuts times to milliseconds unless told
 otherwise, and a CSV schema given to the reader binds columns by position. The
 helpers here keep spaces, write microseconds, and bind columns by header name.
+
+A null is written as ``\\N``. A text that starts with a backslash gets a second one in front, so no text looks
+like a null.
 """
 
 import time
@@ -30,6 +33,23 @@ _CSV_OPTIONS = {
 }
 
 
+def _texts(df: DataFrame, leave_out: Sequence[str]) -> list[str]:
+    return [f.name for f in df.schema if isinstance(f.dataType, T.StringType) and f.name not in leave_out]
+
+
+def _marked(df: DataFrame, leave_out: Sequence[str]) -> DataFrame:
+    """``df`` with a second backslash before texts that start with one."""
+    slash = F.lit("\\")
+    marked = {c: F.when(F.startswith(c, slash), F.concat(slash, c)).otherwise(F.col(c)) for c in _texts(df, leave_out)}
+    return df.withColumns(marked) if marked else df
+
+
+def unmarked(df: DataFrame) -> DataFrame:
+    """Texts as they were before ``write_csv`` put a second backslash in front."""
+    plain = {c: F.regexp_replace(c, r"\A\\", "") for c in _texts(df, ())}
+    return df.withColumns(plain) if plain else df
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -51,7 +71,7 @@ def write_csv(
         )
     else:
         out = df.orderBy(*order) if order else df
-    writer = out.write.mode("overwrite").options(**_CSV_OPTIONS)
+    writer = _marked(out, partition_by).write.mode("overwrite").options(**_CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if dynamic:
@@ -62,12 +82,8 @@ def write_csv(
 def read_csv_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """CSV files with a header, every column as text, bound by header name."""
     paths = [path] if isinstance(path, str) else list(path)
-    return (
-        spark.read.options(**_CSV_OPTIONS)
-        .option("inferSchema", "false")
-        .option("mode", "FAILFAST")
-        .csv(paths)
-    )
+    text = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").option("mode", "FAILFAST")
+    return unmarked(text.csv(paths))
 
 
 def bind(text: DataFrame, schema: T.StructType) -> DataFrame:
@@ -109,9 +125,18 @@ def write_daily_store(merged: DataFrame, path: str) -> None:
     days.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{path}/published")
 
 
-def read_daily_store(spark: SparkSession, path: str) -> DataFrame:
-    """The current merged fills of a store written by ``write_daily_store``."""
+def read_daily_store(spark: SparkSession, path: str, schema: T.StructType = MERGED) -> DataFrame:
+    """The current merged fills of a store written by ``write_daily_store``; ``schema`` may name further columns."""
     published = spark.read.schema(_PUBLISHED).parquet(f"{path}/published")
     current = published.groupBy("day").agg(F.max("version").alias("version")).collect()
     folders = [f"{path}/rows/{r.version}/day={r.day or _NO_DAY}" for r in current]
-    return spark.read.schema(MERGED).parquet(*folders) if folders else spark.createDataFrame([], MERGED)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def copy_daily_store(spark: SparkSession, path: str, new_path: str, schema: T.StructType = MERGED) -> None:
+    """Write the current version of every day to a new store.
+
+    A store keeps the versions that later writes replaced, so that readers can finish. Whoever owns it can
+    move to a copy now and then and remove the old folder when no job reads it any more.
+    """
+    write_daily_store(read_daily_store(spark, path, schema), new_path)

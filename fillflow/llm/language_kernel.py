@@ -7,16 +7,15 @@ texts turns the kernel into features of fixed size, and kernel ridge regression
 separates each language from the rest. Whole texts are scored in batches by two
 matrix products.
 
-N-grams are taken over lower-cased letters. Everything that is not a letter
-counts as one space. The letters are those of the sample, most frequent first;
-rarer ones share one symbol.
+N-grams are taken over lower-cased letters of any script. Everything that is not a
+letter counts as one space. N-grams are told apart by a hash of ``GRAM_BITS`` bits.
 
 ``und`` is predicted for texts without a letter, null texts included, with
-score 0.
+score 0, and for every text when no label was learned.
 """
 
-from collections import Counter
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,47 +23,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillflow.llm.sampling import labelled_sample
-from fillflow.llm.tokens import map_texts
+from fillflow.llm.tokens import map_texts, mixed
 
 SPECTRUM = 3
-LETTERS = 62
+GRAM_BITS = 18
 LANDMARKS_PER_LANGUAGE = 40
 SAMPLE_PER_LANGUAGE = 400
 RIDGE = 1e-2
 UNKNOWN = "und"
 
-_SYMBOLS = LETTERS + 2
-_SPACE, _OTHER = 0, LETTERS + 1
+_SPACE = 32
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _alphabet(texts: list[str]) -> np.ndarray:
-    """Symbol of each character code: 0 for what is not a letter, else a letter's own or the shared one."""
-    counts = Counter(c for text in texts for c in text.lower() if c.isalpha())
-    table = np.array([_OTHER if chr(c).isalpha() else _SPACE for c in range(0x110000)], np.uint8)
-    for symbol, (letter, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:LETTERS], 1):
-        table[ord(letter)] = symbol
-    return table
+@cache
+def _letters() -> np.ndarray:
+    """Whether each character code is a letter."""
+    return np.array([chr(code).isalpha() for code in range(0x110000)])
 
 
-def grams(text: str, alphabet: np.ndarray) -> np.ndarray:
-    """Presence of every possible n-gram; all false for a text without letters."""
-    present = np.zeros(sum(_SYMBOLS**n for n in range(1, SPECTRUM + 1)), bool)
+def grams(text: str) -> np.ndarray:
+    """Presence of every n-gram's hash; all false for a text without letters."""
+    present = np.zeros(1 << GRAM_BITS, bool)
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    symbols = alphabet[np.minimum(codes, len(alphabet) - 1)].astype(np.int32)
-    if not symbols.any():
+    letters = _letters()[codes]
+    if not letters.any():
         return present
-    symbols = np.concatenate(([_SPACE], symbols, [_SPACE])).astype(np.int32)
-    start, gram = 0, np.zeros(len(symbols), np.int32)
+    symbols = np.full(len(codes) + 2, _SPACE, np.uint64)
+    symbols[1:-1][letters] = codes[letters]
+    gram = np.zeros(len(symbols), np.uint64)
     for n in range(1, SPECTRUM + 1):
-        gram = gram[: len(symbols) - n + 1] * _SYMBOLS + symbols[n - 1 :]
-        present[start + gram] = True
-        start += _SYMBOLS**n
+        gram = mixed((gram[: len(symbols) - n + 1] + symbols[n - 1 :]) * _FACTOR)
+        present[gram >> np.uint64(64 - GRAM_BITS)] = True
     return present
 
 
 @dataclass
 class LanguageModel:
-    alphabet: np.ndarray
     known: np.ndarray
     landmarks: np.ndarray
     weights: np.ndarray
@@ -75,30 +70,30 @@ class LanguageModel:
         rows = np.zeros((len(texts), len(self.known)), np.float32)
         letters = np.zeros(len(texts), bool)
         for i, text in enumerate(texts):
-            present = grams(text, self.alphabet)
+            present = grams(text)
             letters[i] = present.any()
             rows[i] = present[self.known]
         return rows / np.maximum(np.sqrt(rows.sum(axis=1, keepdims=True)), 1), letters
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language of each text, its score, and whether the text has a letter."""
         rows, letters = self.features(texts)
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), letters
         votes = np.clip((rows @ self.landmarks.T) @ self.weights, 0, 1)
         best = votes.argmax(axis=1)
         names = [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters)]
-        return names, np.where(letters, votes[np.arange(len(best)), best], 0).astype(np.float64)
+        return names, np.where(letters, votes[np.arange(len(best)), best], 0).astype(np.float64), letters
 
 
 def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     """The model of labelled texts; the first texts of each language are its landmarks."""
     names = sorted(set(languages))
-    alphabet = _alphabet(texts)
     marks = [i for name in names for i in [k for k, x in enumerate(languages) if x == name][:LANDMARKS_PER_LANGUAGE]]
     seen = np.zeros(1, bool)
     for i in marks:
-        seen = seen | grams(texts[i], alphabet)
-    model = LanguageModel(alphabet, np.flatnonzero(seen), np.empty(0), np.empty(0), names)
+        seen = seen | grams(texts[i])
+    model = LanguageModel(np.flatnonzero(seen), np.empty(0), np.empty(0), names)
     if not names:
         return model
     rows, _ = model.features(texts)
@@ -126,13 +121,13 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: dict[str, Column]) -> DataFrame:
-    """The columns ``keep`` names, ``lang_pred`` and ``score`` (0 to 1) of every row, from ``text`` alone."""
+    """The columns ``keep`` names, ``lang_pred``, ``score`` (0 to 1) and ``has_letters`` of every row, from ``text`` alone."""
 
     def start():
         def predict(texts: pa.Array) -> dict:
-            names, scores = model.predict([t or "" for t in texts.to_pylist()])
-            return {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)}
+            names, scores, letters = model.predict([t or "" for t in texts.to_pylist()])
+            return {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores), "has_letters": pa.array(letters)}
 
         return predict
 
-    return map_texts(docs, "text", keep, start, "lang_pred string, score double", slice_rows=256)
+    return map_texts(docs, "text", keep, start, "lang_pred string, score double, has_letters boolean", slice_rows=256)

@@ -245,14 +245,16 @@ def encode(
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = shared_lattice(vocabulary, sharpness)
         for batch in slices(batches, SLICE_ROWS):
-            texts = batch.column("_text").to_pylist()
-            found, n = lattice.sample([t or "" for t in texts], row_seeds(batch.column("_key").to_pylist(), seed))
+            columns = batch.column("row").flatten()
+            texts = columns[fields.index("text")].to_pylist()
+            found, n = lattice.sample([t or "" for t in texts], row_seeds(batch.column("key").to_pylist(), seed))
             nulls = pa.array([t is None for t in texts], pa.bool_())
             offsets = pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32())
             pieces = pa.ListArray.from_arrays(offsets, pa.array(found), mask=nulls)
-            yield pa.record_batch([*(batch.column(c) for c in fields), pieces], [*fields, "pieces"])
+            yield pa.record_batch([*columns, pieces], [*fields, "pieces"])
 
-    source = docs.select(*fields, F.col("text").cast("string").alias("_text"), key.cast("string").alias("_key"))
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    source = docs.select(F.struct(*fields).alias("row"), key.cast("string").alias("key"))
     schema = docs.select(*fields).schema.add("pieces", T.ArrayType(T.IntegerType()))
     return source.mapInArrow(rows, schema)
 

@@ -70,6 +70,21 @@ def test_languages_of_texts_held_out(spark, folder):
     assert {r.lang_pred for r in language_kernel.identify(odd, nothing, {}).collect()} == {"und"}
 
 
+def test_languages_of_many_scripts():
+    """Words made up for the test from letters of each script."""
+    scripts = {"el": 0x3B1, "ru": 0x430, "hy": 0x561, "he": 0x5D0, "th": 0xE01, "ka": 0x10D0, "ja": 0x3042, "zh": 0x4E00, "ko": 0xAC00}
+    draw = np.random.default_rng(2)
+
+    def text(first):
+        size = 3000 if first >= 0x4E00 else 22
+        return " ".join("".join(map(chr, first + draw.integers(0, size, 4))) for _ in range(80))
+
+    texts, names = zip(*[(text(first), name) for name, first in scripts.items() for _ in range(60)])
+    model = language_kernel.fit(texts[::2], names[::2])
+    found, scores, letters = model.predict(texts[1::2])
+    assert np.mean(np.array(found) == names[1::2]) > 0.99 and letters.all()
+
+
 def test_quality_of_texts_held_out(spark, folder):
     rows = queries.document_quality(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id")
     got = rows.where("held_out").select("quality", "score").collect()

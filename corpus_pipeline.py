@@ -10,9 +10,10 @@ next one starts, so a failure costs one stage.
 4. Benchmark decontamination drops documents that hold a benchmark item.
 5. Encoding adds the token ids of a sampled segmentation.
 
-All stages but the last return the columns of ``documents``. A ``doc_id`` may be
-missing or repeated, so stages 2 to 4 number the rows and decide by that number.
-Of equal documents the one with the smallest ``doc_id`` stays.
+All stages but the last return the columns of ``documents``, whatever their names. A ``doc_id`` may be
+missing or repeated, so stages 1 to 4 number the rows and decide by that number.
+Of equal texts the longest stays, then the one with the smallest ``doc_id``. Of near duplicates
+the one with the smallest ``doc_id`` stays.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,23 +23,21 @@ from fillflow.llm import exact_dedup, jaccard_join, language_kernel, piece_sampl
 from fillflow.storage import run_folder, written_back
 
 
-ROW = "_row"
-
-
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, stored so that every later step sees the same ones."""
-    return written_back(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+    """``row``, a number for each row, and ``document``, its columns; stored so that every later step sees the same numbers."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    return written_back(numbered, "numbered_documents")
 
 
 def _by_number(rows: DataFrame) -> DataFrame:
     """The numbered rows as operators take them, with the number as their id."""
-    return rows.select(F.col(ROW).alias("doc_id"), "text")
+    return rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text"))
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The numbered rows less those whose number is a ``doc_id`` of ``dropped``, without their numbers."""
-    numbers = written_back(dropped.select(F.col("doc_id").alias(ROW)).distinct(), "dropped_documents")
-    return rows.join(numbers, ROW, "left_anti").drop(ROW)
+    """The documents of the numbered rows less those whose number is a ``doc_id`` of ``dropped``."""
+    numbers = written_back(dropped.select(F.col("doc_id").alias("row")).distinct(), "dropped_documents")
+    return rows.join(numbers, "row", "left_anti").select("document.*")
 
 
 def _all_but_first(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
@@ -46,37 +45,45 @@ def _all_but_first(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFr
 
     ``groups`` has ``doc_id``, which is the row's number, and ``group``. Only groups of several rows need be in it.
     """
-    places = rows.select(ROW, F.struct(*order, F.col("doc_id").isNull(), "doc_id", ROW).alias("place"))
-    members = written_back(groups.withColumnRenamed("doc_id", ROW).join(places, ROW), "document_groups")
-    first = members.groupBy("group").agg(F.min("place").alias("place")).select(F.col(f"place.{ROW}").alias(ROW))
-    return members.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id"))
+    doc_id = F.col("document.doc_id")
+    places = rows.select("row", F.struct(*order, doc_id.isNull().alias("none"), doc_id.alias("id"), "row").alias("place"))
+    members = written_back(groups.withColumnRenamed("doc_id", "row").join(places, "row"), "document_groups")
+    first = members.groupBy("group").agg(F.min("place").alias("place")).select(F.col("place.row").alias("row"))
+    return members.join(first, "row", "left_anti").select(F.col("row").alias("doc_id"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    model = language_kernel.train(docs)
-    known = language_kernel.identify(docs, model, {name: F.col(name) for name in docs.columns})
-    return known.where(F.col("lang_pred") != language_kernel.UNKNOWN).select(docs.columns)
+    """Documents in which a language can be identified: all that have a letter."""
+    rows = _numbered(docs)
+    model = language_kernel.train(rows.select("document.*"))
+    found = language_kernel.identify(_by_number(rows), model, {"doc_id": F.col("doc_id")})
+    return _without(rows, found.where("not has_letters"))
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each text, white space aside: the longest, then the smallest ``doc_id``."""
     rows = _numbered(docs)
     copies = exact_dedup.deduplicate(_by_number(rows)).where("group_size > 1")
-    longest = -F.coalesce(F.length("text"), F.lit(0))
-    return _without(rows, _all_but_first(rows, copies.select("doc_id", F.col("keep_id").alias("group")), longest))
+    longest = -F.coalesce(F.length("document.text"), F.lit(0))
+    groups = copies.select("doc_id", F.col("keep_id").alias("group"))
+    return _without(rows, _all_but_first(rows, groups, longest.alias("longest")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates: the smallest ``doc_id``."""
     rows = _numbered(docs)
     found = jaccard_join.near_duplicates(_by_number(rows))
     return _without(rows, _all_but_first(rows, found.select("doc_id", F.col("component_id").alias("group"))))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without an item of the table ``benchmark``, also with other numbers, names or units."""
     rows = _numbered(docs)
     return _without(rows, template_leaks.leaks(_by_number(rows), queries.table(spark, sf_dir, "benchmark")))
 
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with ``pieces``, the token ids of a sampled segmentation; replaces a column of that name."""
     return piece_sampling.encode(docs, queries.vocabulary(), F.col("doc_id"))
 
 

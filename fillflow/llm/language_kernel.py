@@ -120,8 +120,11 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     return fit([r["text"] for r in found], [r["lang"] for r in found])
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep: dict[str, Column]) -> DataFrame:
-    """The columns ``keep`` names, ``lang_pred``, ``score`` (0 to 1) and ``has_letters`` of every row, from ``text`` alone."""
+def identify(docs: DataFrame, model: LanguageModel, keep: dict[str, Column], text_as: str | None = None) -> DataFrame:
+    """The columns ``keep`` names, ``lang_pred``, ``score`` (0 to 1) and ``has_letters`` of every row, from ``text`` alone.
+
+    ``text_as`` names a column for the text, if it is wanted too.
+    """
 
     def start():
         def predict(texts: pa.Array) -> dict:
@@ -130,4 +133,4 @@ def identify(docs: DataFrame, model: LanguageModel, keep: dict[str, Column]) ->
 
         return predict
 
-    return map_texts(docs, "text", keep, start, "lang_pred string, score double, has_letters boolean", slice_rows=256)
+    return map_texts(docs, "text", keep, start, "lang_pred string, score double, has_letters boolean", 256, text_as)

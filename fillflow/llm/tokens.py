@@ -36,8 +36,9 @@ def map_texts(
     start: Callable[[], Callable[[pa.Array], dict]],
     added: str,
     slice_rows: int = SLICE_ROWS,
+    text_as: str | None = None,
 ) -> DataFrame:
-    """The columns that ``keep`` names, and columns computed from the column ``text`` of the same row.
+    """The columns that ``keep`` names, the text itself as ``text_as`` if given, and columns computed from the column ``text`` of the same row.
 
     ``start`` is called once in each task. What it returns takes the texts of a
     slice of rows and gives the columns that ``added`` declares, by name.
@@ -50,8 +51,12 @@ def map_texts(
         compute = start()
         for batch in slices(batches, slice_rows):
             kept = {name: batch.column(name) for name in names}
+            if text_as:
+                kept[text_as] = batch.column("_text")
             yield pa.RecordBatch.from_pydict(kept | compute(batch.column("_text")))
 
+    if text_as:
+        carried += f"`{text_as}` string, "
     return source.mapInArrow(run, carried + added)
 
 

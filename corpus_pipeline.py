@@ -11,7 +11,7 @@ next one starts, so a failure costs one stage.
 5. Encoding adds the token ids of a sampled segmentation.
 
 All stages but the last return the columns of ``documents``, whatever their names. A ``doc_id`` may be
-missing or repeated, so stages 1 to 4 number the rows and decide by that number.
+missing or repeated, so stages 2 to 4 number the rows and decide by that number.
 Of equal texts the longest stays, then the one with the smallest ``doc_id``. Of near duplicates
 the one with the smallest ``doc_id`` stays.
 """
@@ -26,7 +26,7 @@ from fillflow.storage import run_folder, written_back
 def _numbered(docs: DataFrame) -> DataFrame:
     """``row``, a number for each row, and ``document``, its columns; stored so that every later step sees the same numbers."""
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
-    return written_back(numbered, "numbered_documents")
+    return written_back(numbered, "numbered_documents", compression="zstd")
 
 
 def _by_number(rows: DataFrame) -> DataFrame:
@@ -54,10 +54,10 @@ def _all_but_first(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFr
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which a language can be identified: all that have a letter."""
-    rows = _numbered(docs)
-    model = language_kernel.train(rows.select("document.*"))
-    found = language_kernel.identify(_by_number(rows), model, {"doc_id": F.col("doc_id")})
-    return _without(rows, found.where("not has_letters"))
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    found = language_kernel.identify(docs, language_kernel.train(docs), {"others": others}, text_as="text")
+    columns = [F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns]
+    return found.where("has_letters").select(*columns)
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

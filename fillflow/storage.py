@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
-def written_back(df: DataFrame, job: str) -> DataFrame:
+def written_back(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet to a new folder under the shared folder and read back.
 
     This cuts the lineage like ``checkpoint()``, but computes ``df`` once:
@@ -51,5 +51,5 @@ def written_back(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)

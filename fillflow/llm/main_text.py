@@ -8,6 +8,10 @@ Neighbouring blocks, and blocks next to each other in one parent element, are
 tied by smoothness edges. The minimum cut between the terminals is the labelling
 with the least total cost.
 
+Some pages put everything in a form, or in an element named after the sidebar
+beside the article. Such a wrapper only counts as boilerplate when it does not
+hold most of the page's text.
+
 Scripts, styles, templates, forms' controls and comments in the markup are never
 text. White space within a block becomes one space, and blocks are joined by one.
 Null pages count as empty, and a page without main text gives an empty string.
@@ -23,8 +27,10 @@ from pyspark.sql import Column, DataFrame
 
 from fillflow.llm.tokens import map_texts
 
+# Elements whose content is no markup, up to their end tag.
+RAW = frozenset("script style textarea title iframe".split())
 # Elements whose content is not text of the page.
-HIDDEN = frozenset("script style template noscript textarea select option button svg math iframe object canvas title".split())
+HIDDEN = frozenset("template noscript select datalist optgroup option button svg math object canvas".split())
 # Elements that never have content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that do not end a block of text.
@@ -32,25 +38,31 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span "
     "strike strong sub sup time tt u var".split()
 )
-BOILERPLATE_TAGS = frozenset("nav aside footer form menu dialog fieldset".split())
+BOILERPLATE_TAGS = frozenset("nav aside footer menu dialog".split())
+WRAPPER_TAGS = frozenset("form fieldset".split())
 MAIN_TAGS = frozenset("article main".split())
 # Words in class, id and role names.
 BOILERPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu "
-    "breadcrumb breadcrumbs sidebar aside footer header masthead cookie cookies consent notice gdpr popup modal overlay "
-    "comment comments reply replies disqus discussion respond share sharing social related recommended newsletter "
-    "subscribe signup login search toolbar widget pagination pager legal copyright disclaimer complementary contentinfo "
-    "alert".split()
+    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion breadcrumb breadcrumbs aside "
+    "footer cookie cookies consent notice gdpr popup modal overlay comment comments reply replies disqus discussion respond "
+    "share sharing social related recommended newsletter subscribe signup login pagination pager legal copyright disclaimer "
+    "complementary contentinfo alert hidden".split()
 )
+# Such names are also given to elements around the article.
+WRAPPER_NAMES = frozenset("nav navbar navigation menu sidebar header masthead search toolbar widget".split())
 MAIN_NAMES = frozenset("article content main post entry story body text maincontent".split())
+# A name that starts so tells what the element has, lacks or is about, not what it is.
+STATES = frozenset("no not has have with without is tag category type format status".split())
+# A wrapper without an article or main element needs this much text to count as more than boilerplate.
+LONG_TEXT = 250
 
 # Costs: of an element's kind, of each link character's share, and of length; and the smoothness edges.
 KIND, LINKS, LENGTH, BASE = 100, 60, 30, 10
 NEXT, SIBLING = 6, 12
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|<[!?/][^>]*>", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDING = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -60,39 +72,64 @@ class Block:
     linked: int
     kind: int
     parent: int
+    wrapper: int
 
 
 @dataclass
 class _Element:
+    """``kind`` is -1 in boilerplate, 2 in an article or main element, 1 in one named so, and 0 elsewhere."""
+
     tag: str
     kind: int
     number: int
+    wrapper: int
+
+
+def _names(attributes: dict[str, str], tag: str) -> set[str]:
+    """The words in the element's names. An article counts by whole names only, as its names often list its topics."""
+    words: set[str] = set()
+    for name in " ".join(attributes.get(a, "") for a in ("class", "id", "role")).lower().split():
+        parts = _WORD.findall(name)
+        if parts and parts[0] not in STATES and (len(parts) == 1 or tag not in MAIN_TAGS):
+            words.update(parts)
+    return words
+
+
+def _opened(tag: str, markup: str, outer: _Element, number: int) -> _Element:
+    """The element that a start tag opens within ``outer``."""
+    attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(markup)} if markup else {}
+    unseen = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _UNSEEN.search(attributes.get("style", ""))
+    names = _names(attributes, tag) if tag not in ("body", "html") else set()
+    kind, wrapper = outer.kind, outer.wrapper
+    if kind < 0 or unseen or tag in BOILERPLATE_TAGS | HIDDEN or names & BOILERPLATE_NAMES or tag == "header" and kind == 0:
+        kind = -1
+    elif tag in MAIN_TAGS:
+        kind = 2
+    elif tag in WRAPPER_TAGS or names & WRAPPER_NAMES:
+        kind, wrapper = 0, number
+    elif names & MAIN_NAMES:
+        kind = max(kind, 1)
+    return _Element(tag, kind, number, wrapper)
 
 
-def _kind(tag: str, attributes: str, outer: int) -> int:
-    """-1 in boilerplate, 1 in an article, 0 elsewhere; boilerplate stays so for all it contains."""
-    if outer < 0 or tag in BOILERPLATE_TAGS:
-        return -1
-    if tag in MAIN_TAGS:
-        names = set()
-        own = 1
-    else:
-        own = -1 if tag == "header" and outer == 0 else outer
-        names = set()
-    if attributes:
-        for found in _NAMES.findall(attributes):
-            names.update(_WORD.findall("".join(found).lower()))
-        if names & BOILERPLATE_NAMES and tag not in ("body", "html") or _HIDING.search(attributes):
-            return -1
-        if names & MAIN_NAMES and tag != "body":
-            return 1
-    return own
+def _settle_wrappers(found: list[Block]) -> None:
+    """Make blocks in wrappers boilerplate, but for the one wrapper that may hold most of the page's text."""
+    texts, with_article = {0: 0}, set()
+    for block in found:
+        if block.kind >= 0:
+            texts[block.wrapper] = texts.get(block.wrapper, 0) + len(block.text) - block.linked
+        if block.kind == 2:
+            with_article.add(block.wrapper)
+    most = max((w for w in texts if w in with_article or texts[w] >= LONG_TEXT), key=texts.__getitem__, default=0)
+    for block in found:
+        if block.wrapper not in (0, most):
+            block.kind = -1
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order."""
     found: list[Block] = []
-    open_elements = [_Element("", 0, 0)]
+    open_elements = [_Element("", 0, 0, 0)]
     parts: list[str] = []
     links = linked = elements = at = 0
 
@@ -101,7 +138,7 @@ def blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             top = open_elements[-1]
-            found.append(Block(text, min(linked, len(text)), top.kind, top.number))
+            found.append(Block(text, min(linked, len(text)), top.kind, top.number, top.wrapper))
         parts.clear()
         linked = 0
 
@@ -125,11 +162,11 @@ def blocks(page: str) -> list[Block]:
             if depth:
                 del open_elements[depth:]
             continue
-        if tag in HIDDEN:
+        if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag in EMPTY:
+        if tag in EMPTY or tag in ("svg", "math") and match[3].endswith("/"):
             parts.append(" ")
             continue
         if tag not in INLINE:
@@ -142,15 +179,17 @@ def blocks(page: str) -> list[Block]:
                 if open_elements[-1].tag == tag:
                     open_elements.pop()
         links += tag == "a"
-        kind = _kind(tag, match[3], open_elements[-1].kind)
-        if tag in INLINE and kind == open_elements[-1].kind:
-            open_elements.append(_Element(tag, kind, open_elements[-1].number))
-            continue
-        if tag in INLINE:
-            close_block()
-        elements += 1
-        open_elements.append(_Element(tag, kind, elements))
+        outer = open_elements[-1]
+        element = _opened(tag, match[3], outer, elements + 1)
+        if tag in INLINE and (element.kind, element.wrapper) == (outer.kind, outer.wrapper):
+            element.number = outer.number
+        else:
+            if tag in INLINE:
+                close_block()
+            elements += 1
+        open_elements.append(element)
     close_block()
+    _settle_wrappers(found)
     return found
 
 
@@ -173,30 +212,54 @@ def minimum_cut(source: list[int], sink: list[int], ties: dict[tuple[int, int],
     for (a, b), capacity in ties.items():
         ways[a][b] = ways[a].get(b, 0) + capacity
         ways[b][a] = ways[b].get(a, 0) + capacity
-    while True:
-        came = {k: k for k, s in enumerate(spare) if s > 0}
-        queue, end = deque(came), None
-        while queue and end is None:
-            at = queue.popleft()
-            for to, capacity in ways[at].items():
-                if capacity and to not in came:
-                    came[to] = at
-                    if spare[to] < 0:
-                        end = to
-                        break
-                    queue.append(to)
-        if end is None:
-            return [k in came for k in range(len(spare))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(spare[path[-1]], -spare[end], *(ways[a][b] for a, b in steps))
-        spare[path[-1]] -= flow
-        spare[end] += flow
-        for a, b in steps:
-            ways[a][b] -= flow
-            ways[b][a] += flow
+    while _push_shortest(spare, ways):
+        pass
+    kept = {k for k, s in enumerate(spare) if s > 0}
+    queue = deque(kept)
+    while queue:
+        at = queue.popleft()
+        new = [to for to, capacity in ways[at].items() if capacity and to not in kept]
+        kept.update(new)
+        queue.extend(new)
+    return [k in kept for k in range(len(spare))]
+
+
+def _push_shortest(spare: list[int], ways: list[dict[int, int]]) -> bool:
+    """Fill all shortest paths from nodes with spare supply to nodes with spare demand; false if there are none."""
+    far = {k: 0 for k, s in enumerate(spare) if s < 0}
+    queue = deque(far)
+    while queue:
+        at = queue.popleft()
+        for to in ways[at]:
+            if to not in far and ways[to][at]:
+                far[to] = far[at] + 1
+                queue.append(to)
+    starts = [k for k in far if spare[k] > 0]
+    untried: dict[int, list[int]] = {}
+    for start in starts:
+        path = [start]
+        while path and spare[start] > 0:
+            at = path[-1]
+            if spare[at] < 0:
+                steps = list(zip(path, path[1:]))
+                flow = min(spare[start], -spare[at], *(ways[a][b] for a, b in steps))
+                spare[start] -= flow
+                spare[at] += flow
+                for a, b in steps:
+                    ways[a][b] -= flow
+                    ways[b][a] += flow
+                path = [start]
+                continue
+            choices = untried.setdefault(at, list(ways[at]))
+            while choices and not (ways[at][choices[-1]] and far.get(choices[-1]) == far[at] - 1):
+                choices.pop()
+            if choices:
+                path.append(choices[-1])
+            else:
+                path.pop()
+                if path:
+                    untried[path[-1]].pop()
+    return bool(starts)
 
 
 def main_text(page: str) -> str:

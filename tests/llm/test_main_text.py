@@ -2,7 +2,9 @@
 
 import itertools
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from fillflow.llm.main_text import extract, main_text, minimum_cut
@@ -20,6 +22,35 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE) == "Title & more First bold line. Next Short. One Two Last é."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post has-header-image">{}</article>',
+        '<article class="post tag-advertising">{}</article>',
+        '<article style="overflow: hidden">{}</article>',
+        '<div id="content" class="no-sidebar">{}</div>',
+        '<div class="content-sidebar-wrap"><main>{}</main><aside>More of this site</aside></div>',
+        '<form id="page"><header>Site</header><div class="sidebar">Links</div><article>{}</article></form>',
+        '<input list="x"><datalist id="x"><option value="a"><option>b</datalist><article>{}</article>',
+        '<div class="sidebar"><article><a href="/b">Teaser</a></article></div><article>{}</article>',
+        '<svg class="logo"/><article>{}</article><div hidden>Unseen</div><div style="display:none">Unseen</div>',
+    ],
+)
+def test_names_and_wrappers_around_an_article(page):
+    assert main_text("<body>" + page.format("<h1>Title</h1><p>The text of the article.</p>") + "</body>") == (
+        "Title The text of the article."
+    )
+
+
+def test_huge_pages_take_seconds():
+    r = random.Random(1)
+    parts = (f"<p>{'word ' * r.randrange(1, 60)}</p>" if r.random() < 0.5 else "<p><a>link to a page</a></p>" for _ in range(100_000))
+    page = "".join(parts)
+    start = time.monotonic()
+    assert main_text(page)
+    assert time.monotonic() - start < 60
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "plain text of a page without any markup", "<script>var x", "<nav>menu</nav>", "</p></div>"]
     rows = spark.createDataFrame([(i, p, "clash") for i, p in enumerate(pages)], "page_id long, html string, text string")

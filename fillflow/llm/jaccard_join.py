@@ -11,6 +11,8 @@ product is computed in blocks, and only where a pair can still be similar:
 * A pair is dropped when its sizes, or a lower bound on the number of shingles
   the two do not share, rule the threshold out. The bound is the number of
   differing bits of two parity bitmaps: a shingle in both changes nothing.
+* The first column that two documents share leaves room for the overlap they need
+  after it, in both. Pairs are taken only from columns where that is so.
 * For the pairs that are left, the overlap is counted over all columns.
 
 Documents with equal sets are one class, and only classes are compared. A group
@@ -19,7 +21,7 @@ classes with its smallest one. Then only classes that are not connected yet are
 compared with each other, in blocks of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -139,17 +141,17 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
     Whole sets are sent only for pairs that bitmaps in proportion to the sets leave possible.
     """
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = remembered(HashedWords)
-        for batch in slices(batches):
-            found = _sets(batch, words, memory)
-            columns = {
-                "node": batch.column("doc_id"),
-                "n": pa.array(map(len, found), pa.int64()),
-                "parities": pa.array(map(_parities, found), pa.binary()),
-                "shingles": pa.array((s.tobytes() for s in found), pa.binary()),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
+    def of_nodes(nodes: DataFrame, name: str, kind: str, value: Callable[[np.ndarray], bytes]) -> DataFrame:
+        def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            memory = remembered(HashedWords)
+            for batch in slices(batches):
+                found = _sets(batch, words, memory)
+                sizes, data = pa.array(map(len, found), pa.int64()), pa.array(map(value, found), pa.binary())
+                yield pa.record_batch([batch.column("doc_id"), sizes, data], ["node", "n", kind])
+
+        ids = nodes.select(F.col("a").alias("doc_id")).union(nodes.select("b")).distinct()
+        needed = _texts(docs).join(ids, "doc_id", "left_semi")
+        return written_back(needed.mapInArrow(values, f"node long, n long, {kind} binary"), name).dropDuplicates(["node"])
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -168,25 +170,21 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    needed = written_back(
-        _texts(docs)
-        .join(nodes, "doc_id", "left_semi")
-        .mapInArrow(sets, "node long, n long, parities binary, shingles binary"),
-        "shingle_sets",
-    )
-    sketches = needed.select("node", "n", "parities").dropDuplicates(["node"])
+    sketches = of_nodes(pairs, "set_parities", "parities", _parities)
     near = _with_both(pairs, sketches, ["n", "parities"]).mapInArrow(possible, "a long, b long")
     near = written_back(near, "possible_pairs")
-    whole = needed.select("node", "shingles").dropDuplicates(["node"])
+    whole = of_nodes(near, "shingle_sets", "shingles", np.ndarray.tobytes)
     return _with_both(near, whole, ["shingles"]).mapInArrow(overlaps, "a long, b long")
 
 
+_COMPARED = ("node", "component", "n", "after")
+
+
 def _unconnected(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs within a column that are in different components and that no bound rules out.
 
-    ``entries`` has ``key, node, component, n, bitmap`` and the column's number
-    of rows ``rows``. A column of many rows is cut into blocks, and each pair of
+    ``entries`` has ``key, node, component, n, bitmap``, the number ``after`` of the
+    node's columns from this one on, and the column's number of rows ``rows``. A column of many rows is cut into blocks, and each pair of
     blocks is compared on its own.
     """
     blocks = F.ceil(F.col("rows") / F.lit(BLOCK_ROWS)).cast("int")
@@ -196,7 +194,7 @@ def _unconnected(entries: DataFrame, percent: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
-        .select(*(F.col(c).cast("long").alias(c) for c in ("key", "low", "high", "block", "node", "component", "n")), "bitmap")
+        .select(*(F.col(c).cast("long").alias(c) for c in ("key", "low", "high", "block", *_COMPARED)), "bitmap")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,8 +226,8 @@ def _group_ends(*keys: np.ndarray) -> np.ndarray:
 
 def _possible_pairs(rows: pa.Table, ends: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs within groups that are in different components and that no bound rules out."""
-    names = ("node", "component", "n", "low", "high", "block")
-    node, component, n, low, high, block = (rows.column(c).to_numpy() for c in names)
+    names = (*_COMPARED, "low", "high", "block")
+    node, component, n, after, low, high, block = (rows.column(c).to_numpy() for c in names)
     bits = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(-1, BITMAP_BITS // 64)
     found, first, step = [np.empty((2, 0), np.int64)], np.arange(len(node)), 0
     while len(first):
@@ -239,9 +237,12 @@ def _possible_pairs(rows: pa.Table, ends: np.ndarray, percent: int) -> tuple[np.
         fit = (component[i] != component[j]) & (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j]))
         fit &= (low[i] == high[i]) | (block[i] != block[j])
         i, j = i[fit], j[fit]
-        apart = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
         total = n[i] + n[j]
-        near = apart <= total - 2 * -(-percent * total // (100 + percent))
+        least = -(-percent * total // (100 + percent))
+        room = np.minimum(after[i], after[j]) >= least
+        i, j, total, least = i[room], j[room], total[room], least[room]
+        apart = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
+        near = apart <= total - 2 * least
         found.append(np.sort([node[i[near]], node[j[near]]], axis=0))
     a, b = np.unique(np.concatenate(found, axis=1), axis=1)
     return a, b
@@ -264,7 +265,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
     # Both uses of the repartitioned rows read the same columns, so they share one shuffle.
-    columns = chosen.select(F.col("doc_id").alias("node"), "n", F.explode("columns").alias("key")).repartition("key")
+    columns = chosen.select(F.col("doc_id").alias("node"), "n", F.posexplode("columns").alias("place", "key"))
+    columns = columns.select("node", "n", (F.col("n") - F.col("place")).alias("after"), "key").repartition("key")
     shared = columns.groupBy("key").agg(F.min(F.struct("node", "n")).alias("least"), F.count(F.lit(1)).alias("rows"))
     shared = shared.where("rows > 1").select("key", F.col("least.node").alias("least"), "rows")
     entries = written_back(columns.join(shared, "key"), "shared_columns")

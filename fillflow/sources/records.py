@@ -12,6 +12,8 @@ Rules:
 * Contract and Side are kept verbatim; nothing is deduplicated.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,9 +84,12 @@ def _with_account_failed(classified: DataFrame) -> DataFrame:
 
 
 def to_fills(
-    rows: DataFrame, source_zone: str = SOURCE_ZONE, target_zone: str = TARGET_ZONE
+    rows: DataFrame,
+    source_zone: str = SOURCE_ZONE,
+    target_zone: str = TARGET_ZONE,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Typed fill columns from raw text columns, without any filtering.
+    """Typed fill columns from raw text columns, then the columns ``carry``, without any filtering.
 
     A ``_local`` column left by ``classify_records`` is reused as the parsed time.
     """
@@ -98,16 +103,20 @@ def to_fills(
         price(F.col("price")).alias("Price"),
         money(F.col("pl")).alias("PnL"),
         money(F.col("fees")).alias("Fees"),
+        *carry,
     )
 
 
 def normalize_fill_records(
-    records: DataFrame, source_zone: str = SOURCE_ZONE, target_zone: str = TARGET_ZONE
+    records: DataFrame,
+    source_zone: str = SOURCE_ZONE,
+    target_zone: str = TARGET_ZONE,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Typed fills of every record that survives the account and number checks."""
+    """Typed fills of every record that survives the account and number checks, then the columns ``carry``."""
     checked = _with_account_failed(classify_records(records, source_zone))
     kept = checked.where(~F.col("account_failed") & F.col("number_reason").isNull())
-    return to_fills(kept, source_zone, target_zone).select(*FILL_COLUMNS)
+    return to_fills(kept, source_zone, target_zone, carry).select(*FILL_COLUMNS, *carry)
 
 
 def fill_record_rejects(records: DataFrame, source_zone: str = SOURCE_ZONE) -> DataFrame:
@@ -126,8 +135,8 @@ def fill_record_rejects(records: DataFrame, source_zone: str = SOURCE_ZONE) -> D
     )
 
 
-def latest_versions(records: DataFrame) -> DataFrame:
-    """One row per record_id: the latest delivery, ties broken by the greatest field text.
+def latest_versions(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per record_id (and ``by``): the latest delivery, ties broken by the greatest field text.
 
     Text compares by code point and nulls are lowest. ``max`` of a struct
     combines partially on each map task, so a record delivered many times
@@ -136,10 +145,11 @@ def latest_versions(records: DataFrame) -> DataFrame:
     tie = ["timeStamp", "contractName", "action", "lots", "price", "pl", "fees", "extra"]
     best = F.max(F.struct("received_at", *tie, "account_id"))
     return (
-        records.groupBy("record_id")
+        records.groupBy("record_id", *by)
         .agg(best.alias("_best"))
         .select(
             "record_id",
+            *by,
             F.col("_best.account_id").alias("account_id"),
             *[F.col(f"_best.{c}").alias(c) for c in tie[:-1]],
             F.col("_best.received_at").alias("received_at"),

@@ -30,7 +30,7 @@ from fillflow.llm.tokens import mixed, slices, text_bytes
 from fillflow.storage import written_back
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-DIGESTS_PER_SHARD = 50_000
+ROWS_PER_SHARD = 50_000
 HOT_SHARE = 1000
 
 _INDEX = "shard int, sizes array<int>, bits binary, digests binary, keep_ids array<long>, group_sizes array<long>"
@@ -207,7 +207,7 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     """
     digests = written_back(text_digests(docs), "text_digests")
     history = written_back(winners(digests).where("group_size > 1"), "text_history")
-    rows, known = digests.count(), history.count()
+    rows = digests.count()
 
     hot_rows = history.where(F.col("group_size") * HOT_SHARE >= rows).toArrow()
     columns = Shard.columns(*(hot_rows.column(c).to_pylist() for c in ("digest", "keep_id", "group_size")))
@@ -219,7 +219,8 @@ def deduplicate(docs: DataFrame) -> DataFrame:
 
     hot = digests.mapInArrow(search_hot, _FOUND)
     rest = hot.where("group_size is null").drop("keep_id", "group_size")
-    shards = known // DIGESTS_PER_SHARD + 1
+    # The history is smaller than the rows to look up, so their number decides.
+    shards = rows // ROWS_PER_SHARD + 1
     looked_up = written_back(look_up(rest, build_index(history, shards), shards), "text_lookups")
     new = group_new(looked_up.where("group_size is null").drop("keep_id", "group_size"))
     found = hot.where("group_size is not null").unionByName(looked_up.where("group_size is not null"))

@@ -30,7 +30,7 @@ def test_odd_texts(spark):
 
 def test_texts_with_few_and_with_many_copies(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "HOT_SHARE", 4)
-    monkeypatch.setattr(exact_dedup, "DIGESTS_PER_SHARD", 7)
+    monkeypatch.setattr(exact_dedup, "ROWS_PER_SHARD", 7)
     rows = [(i, f"text {i % 40 if i % 3 else 0}", "") for i in range(300)]
     assert sorted(map(tuple, deduplicate(spark.createDataFrame(rows, SCHEMA)).collect())) == expected(rows)
 

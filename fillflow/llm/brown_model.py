@@ -4,18 +4,23 @@ A text's probability is the product, over its words and one end mark, of
 ``P(class | class before) * P(word | class)``.
 
 * Word counts cover every training text.
-* Exchange clustering gives classes to the ``CLUSTERED`` most frequent words. It
+* Exchange clustering starts with the ``CLUSTERED`` most frequent words. It
   moves one word at a time to the class that raises the likelihood of the
-  class bigrams most, until no word moves. All bigrams of these words are
-  counted on the cluster. The table of counts has a fixed size limit, so the
-  exchange runs on the Spark driver.
-* Every other word takes the class that most clustered words with the same
-  ending have. Words that were never seen get one this way too.
+  class bigrams most, until no word moves. The table of their bigrams has a fixed
+  size limit, so this part runs on the Spark driver.
+* These classes, and for other words the class that most clustered words with the
+  same ending have, are the contexts of all words: the ``class before`` above.
+* Then every training word is exchanged by its own contexts, in rounds. A word
+  goes to the class in which the classes before it are most likely. To leave its first
+  class, they must be as many times as likely there as there are classes, so a word
+  seen once or twice mostly stays. Tasks move the words, and the driver holds only
+  the class table and the ``KNOWN`` most frequent words.
+* A word that was never seen takes its class from its ending.
 * Counts are smoothed by adding ``DELTA``. A class keeps the share of one more
   word for words never seen.
 
-The scoring tasks hold the counts of the ``KNOWN`` most frequent words. The
-counts of all rarer words come from a join.
+The scoring tasks hold the counts and classes of the ``KNOWN`` most frequent
+words. Those of all rarer words come from a join.
 """
 
 from collections import Counter
@@ -36,6 +41,7 @@ CLUSTERED = 3000
 KNOWN = 100_000
 LONGEST_ENDING = 4
 EXCHANGE_ROUNDS = 12
+CONTEXT_ROUNDS = 4
 # The end mark is a token that no word can equal, since words hold no white space.
 END = b"\n"
 
@@ -151,19 +157,24 @@ def endings_of(words: list[bytes], counts: np.ndarray, classes: np.ndarray) -> d
 
 @dataclass
 class BrownModel:
-    """What scoring needs. ``counts`` is a stored table; everything else has a fixed size limit."""
+    """What scoring needs. ``rare`` is a stored table (``word, n, class``); everything else has a fixed size limit.
 
-    counts: DataFrame
+    ``contexts`` are the classes of ``words`` as the word before, ``word_classes`` those they are drawn from.
+    ``transitions`` counts how often each class follows each context.
+    """
+
+    rare: DataFrame
     tokens: int
     vocabulary: int
     words: list[bytes]
     word_counts: np.ndarray
+    contexts: np.ndarray
     word_classes: np.ndarray
     endings: dict[bytes, int]
     transitions: np.ndarray
-    class_tokens: np.ndarray
     class_words: np.ndarray
 
+
 def _text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string").alias("text"))
 
@@ -191,6 +202,85 @@ def _bigram_table(docs: DataFrame, words: list[bytes]) -> np.ndarray:
     return table.reshape(size, size)
 
 
+def _word_contexts(
+    docs: DataFrame, words: list[bytes], contexts: np.ndarray, endings: dict[bytes, int], classes: int
+) -> tuple[np.ndarray, DataFrame]:
+    """How often each word follows each context: a table for ``words``, and a stored row for every other word.
+
+    The rows have ``word``, its number of tokens ``n``, its class by ending, and ``seen`` with ``context, n``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, table = WordCodes(words, endings), np.zeros(len(words) * classes, np.int64)
+
+        def rows(word: pa.Array, place: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([word, pa.array(place, pa.int64()), pa.array(n, pa.int64())], ["word", "place", "n"])
+
+        for batch in slices(batches):
+            others = Counter()
+            for text in text_bytes(batch.column("text")):
+                seen = [END, *lower_words(text), END]
+                at = np.fromiter(map(codes.__getitem__, seen), np.int64, len(seen))
+                before, here = _classes(at, contexts)[:-1], at[1:]
+                known = here >= 0
+                np.add.at(table, here[known] * classes + before[known], 1)
+                rare = np.flatnonzero(~known)
+                others.update(zip([seen[i + 1] for i in rare], ((-1 - here[rare]) * classes + before[rare]).tolist()))
+            found = list(others)
+            yield rows(pa.array([w for w, _ in found], pa.binary()), [p for _, p in found], list(others.values()))
+        filled = np.flatnonzero(table)
+        for start in range(0, len(filled), 1 << 16):
+            place = filled[start : start + (1 << 16)]
+            yield rows(pa.nulls(len(place), pa.binary()), place, table[place])
+
+    counted = _text(docs).mapInArrow(count, "word binary, place long, n long").groupBy("word", "place")
+    counted = written_back(counted.agg(F.sum("n").alias("n")), "word_contexts")
+    known = counted.where("word is null").select("place", "n").toArrow()
+    table = np.zeros(len(words) * classes)
+    table[known.column("place").to_numpy()] = known.column("n").to_numpy()
+    ending, context = F.expr(f"place div {classes}"), F.col("place") % classes
+    rare = counted.where("word is not null").groupBy("word").agg(
+        F.sum("n").alias("n"), F.first(ending).alias("ending"), F.collect_list(F.struct(context.alias("context"), "n")).alias("seen")
+    )
+    return table.reshape(len(words), classes), written_back(rare, "rare_words")
+
+
+def best_classes(fit: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The class of each row with the highest log likelihood ``fit``, where all but the ``first`` one have to make up for a prior."""
+    fit = fit.copy()
+    fit[np.arange(len(fit)), first] += np.log(fit.shape[1])
+    return fit.argmax(axis=1)
+
+
+def _rare_classes(batch: pa.RecordBatch, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each rare word, and how often it follows each context."""
+    seen, classes = batch.column("seen"), len(likely)
+    row = np.repeat(np.arange(batch.num_rows), seen.value_lengths().to_numpy())
+    context, n = (seen.flatten().field(i).to_numpy() for i in range(2))
+    table = np.bincount(row * classes + context, n, batch.num_rows * classes).reshape(-1, classes)
+    return best_classes(table @ likely, batch.column("ending").to_numpy()), table
+
+
+def _transitions(rare: DataFrame, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts by classes over all rare words, and the number of words in each class."""
+    classes = len(likely)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((classes + 1, classes))
+        for batch in slices(batches):
+            of, table = _rare_classes(batch, likely)
+            member = np.eye(classes)[of]
+            sums[:classes] += table.T @ member
+            sums[classes] += member.sum(axis=0)
+        yield pa.record_batch([np.arange(sums.size), sums.ravel().astype(np.int64)], ["place", "n"])
+
+    sums = np.zeros((classes + 1) * classes)
+    for place, n in rare.mapInArrow(total, "place long, n long").groupBy("place").agg(F.sum("n")).collect():
+        sums[place] = n
+    sums = sums.reshape(-1, classes)
+    return sums[:classes], sums[classes]
+
+
 def train(docs: DataFrame, classes: int = CLASSES) -> BrownModel:
     """The model of all texts of ``docs`` (column ``text``; null counts as empty)."""
     counts = written_back(word_counts(docs), "word_counts")
@@ -202,40 +292,31 @@ def train(docs: DataFrame, classes: int = CLASSES) -> BrownModel:
     if words and END not in clustered:
         clustered[-1] = END
     of = exchange(_bigram_table(docs, clustered), classes) if words else np.empty(0, np.int64)
-    known = dict(zip(clustered, of))
+    group = dict(zip(clustered, of))
     endings = endings_of(clustered, word_n, of)
-    word_classes = np.array([known[w] if w in known else class_by_ending(w, endings) for w in words], np.int64)
-    model = BrownModel(
-        counts, tokens, vocabulary, words, word_n, word_classes, endings, np.zeros((classes, classes)),
-        np.zeros(classes), np.zeros(classes),
-    )
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes(words, endings)
-        for batch in batches:
-            seen = batch.column("word").to_pylist()
-            c = _classes(np.fromiter(map(codes.__getitem__, seen), np.int64, len(seen)), word_classes)
-            n = np.bincount(c, batch.column("n").to_numpy(), classes).astype(np.int64)
-            yield pa.record_batch([np.arange(classes), n, np.bincount(c, minlength=classes)], ["c", "n", "words"])
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes(words, endings)
+    contexts = np.array([group[w] if w in group else class_by_ending(w, endings) for w in words], np.int64)
+
+    known, rare = _word_contexts(docs, words, contexts, endings, classes)
+    # With nothing known about contexts, every word stays in its first class.
+    likely = np.zeros((classes, classes))
+    for step in range(CONTEXT_ROUNDS + 1):
+        if step:
+            shares = transitions + DELTA
+            likely = np.log(shares / shares.sum(axis=0))
+        word_classes = best_classes(known @ likely, contexts)
+        member = np.eye(classes)[word_classes]
+        transitions, class_words = _transitions(rare, likely)
+        transitions, class_words = transitions + known.T @ member, class_words + member.sum(axis=0)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            table = np.zeros(classes * classes, np.int64)
-            for text in text_bytes(batch.column("text")):
-                seen = [END, *lower_words(text), END]
-                at = np.fromiter(map(codes.__getitem__, seen), np.int64, len(seen))
-                c = _classes(at, word_classes)
-                table += np.bincount(c[:-1] * classes + c[1:], minlength=len(table))
-            yield pa.record_batch([np.arange(len(table)), table], ["pair", "n"])
+            of, _ = _rare_classes(batch, likely)
+            yield pa.record_batch([batch.column("word"), batch.column("n"), of], ["word", "n", "class"])
 
-    by_class = counts.mapInArrow(totals, "c long, n long, words long").groupBy("c")
-    for c, n, distinct in by_class.agg(F.sum("n"), F.sum("words")).collect():
-        model.class_tokens[c], model.class_words[c] = n, distinct
-    pairs = _text(docs).mapInArrow(follow, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect()
-    for pair, n in pairs:
-        model.transitions.flat[pair] = n
-    return model
+    classed = written_back(rare.mapInArrow(name, "word binary, n long, class long"), "word_classes")
+    return BrownModel(
+        classed, tokens, vocabulary, words, word_n, contexts, word_classes, endings, transitions, class_words
+    )
 
 
 def score(docs: DataFrame, model: BrownModel, keep: dict[str, Column]) -> DataFrame:
@@ -246,15 +327,14 @@ def score(docs: DataFrame, model: BrownModel, keep: dict[str, Column]) -> DataFr
     smoothed unigram model) and ``score`` (this model). Null texts count as
     empty and hold the end mark only.
     """
-    classes = len(model.class_tokens)
-    step = np.log10(
-        (model.transitions + DELTA) / (model.transitions.sum(axis=1, keepdims=True) + DELTA * classes)
-    ).ravel()
-    share = np.log10(model.class_tokens + DELTA * (model.class_words + 1))
+    classes = len(model.class_words)
+    step = np.log10((model.transitions + DELTA) / (model.transitions.sum(axis=1, keepdims=True) + DELTA * classes))
+    # A word's probability is its smoothed count times the entry of its context and class.
+    path = (step - np.log10(model.transitions.sum(axis=0) + DELTA * (model.class_words + 1))).ravel()
     base = float(np.log10(model.tokens + DELTA * (model.vocabulary + 1)))
-    words, word_classes, endings = model.words, model.word_classes, model.endings
+    words, contexts, word_classes, endings = model.words, model.contexts, model.word_classes, model.endings
     emission = np.log10(model.word_counts + DELTA)
-    rare = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
+    rare = pa.list_(pa.struct([("word", pa.binary()), ("context", pa.int64()), ("ending", pa.int64())]))
 
     def start():
         codes = WordCodes(words, endings)
@@ -263,13 +343,14 @@ def score(docs: DataFrame, model: BrownModel, keep: dict[str, Column]) -> DataFr
             seen = [*lower_words(text), END]
             at = np.fromiter(map(codes.__getitem__, seen), np.int64, len(seen))
             here = at >= 0
-            c = _classes(at, word_classes)
-            counted = float(emission[at[here]].sum())
-            before = np.concatenate((c[-1:], c[:-1]))
-            path = float(step[before * classes + c].sum() - share[c].sum())
-            others = Counter(seen[i] for i in np.flatnonzero(~here))
-            rare_words = [{"word": w, "times": n} for w, n in others.items()]
-            return len(seen), int(here.sum()), counted - base * len(seen), counted + path, rare_words
+            before = np.roll(_classes(at, contexts), 1)
+            known = at[here]
+            counted = float(emission[known].sum())
+            drawn = counted + float(path[before[here] * classes + word_classes[known]].sum())
+            others = [
+                {"word": seen[i], "context": int(before[i]), "ending": int(-1 - at[i])} for i in np.flatnonzero(~here)
+            ]
+            return len(seen), len(known), counted - base * len(seen), drawn, others
 
         def scores(texts: pa.Array) -> dict:
             columns = zip(*map(one, text_bytes(texts)))
@@ -280,19 +361,23 @@ def score(docs: DataFrame, model: BrownModel, keep: dict[str, Column]) -> DataFr
         return scores
 
     added = (
-        "n_tokens long, n_known long, base_score double, score double, rare array<struct<word: binary, times: long>>"
+        "n_tokens long, n_known long, base_score double, score double, "
+        "rare array<struct<word: binary, context: long, ending: long>>"
     )
     # The row numbers are stored, so both sides of the join below see the same ones.
     numbered = map_texts(docs, "text", keep, start, added).withColumn("row", F.monotonically_increasing_id())
     scored = written_back(numbered, "text_scores")
-    seen = F.coalesce("n", F.lit(0))
+    emitted = F.log10(F.coalesce("n", F.lit(0)) + F.lit(DELTA))
+    place = F.col("context") * classes + F.coalesce("class", "ending")
     more = (
         scored.select("row", F.inline("rare"))
-        .join(model.counts, "word", "left")
+        .join(model.rare, "word", "left")
+        .select("row", "n", emitted.alias("emitted"), F.get(F.lit(path), place.cast("int")).alias("path"))
         .groupBy("row")
         .agg(
-            F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("more_known"),
-            F.sum(F.col("times") * F.log10(seen + F.lit(DELTA))).alias("more"),
+            F.count("n").alias("more_known"),
+            F.sum("emitted").alias("more_base"),
+            F.sum(F.col("emitted") + F.col("path")).alias("more"),
         )
     )
     none = F.lit(0)
@@ -300,7 +385,6 @@ def score(docs: DataFrame, model: BrownModel, keep: dict[str, Column]) -> DataFr
         *keep,
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", none)).alias("n_known"),
-        (F.col("base_score") + F.coalesce("more", none)).alias("base_score"),
+        (F.col("base_score") + F.coalesce("more_base", none)).alias("base_score"),
         (F.col("score") + F.coalesce("more", none)).alias("score"),
     )
-

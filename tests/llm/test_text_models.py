@@ -37,6 +37,46 @@ def test_word_scores(spark, folder):
     assert len(scored) == len(words) and np.mean(better) > 0.9
 
 
+def test_class_scores_from_counted_words(spark, folder, monkeypatch):
+    """Few known words, so that most classes and counts come from stored tables."""
+    monkeypatch.setattr(brown_model, "KNOWN", 300)
+    monkeypatch.setattr(brown_model, "CLUSTERED", 100)
+    docs = queries.table(spark, folder, "documents").select("doc_id", "text").where("doc_id < 300")
+    docs = docs.union(spark.createDataFrame(ODD, "doc_id long, text string"))
+    model = brown_model.train(docs.where("doc_id % 10 <> 0"))
+    scored = brown_model.score(docs, model, {"doc_id": F.col("doc_id")}).collect()
+
+    by_ending = lambda word: brown_model.class_by_ending(word, model.endings)
+    context, drawn = (dict(zip(model.words, of.tolist())) for of in (model.contexts, model.word_classes))
+    stored = {bytes(r["word"]): r for r in model.rare.collect()}
+    drawn |= {word: r["class"] for word, r in stored.items()}
+    moved = [word for word in stored if drawn[word] != by_ending(word)]
+    assert len(moved) > 10 and not stored.keys() & set(model.words)
+
+    texts = {r.doc_id: [*(r.text or "").encode().lower().split(), brown_model.END] for r in docs.collect()}
+    before = lambda text: [context[w] if w in context else by_ending(w) for w in [text[-1], *text[:-1]]]
+    counts, steps = Counter(), Counter()
+    for i, text in texts.items():
+        if i % 10:
+            counts.update(text)
+            steps.update((h, drawn[w]) for h, w in zip(before(text), text))
+    assert drawn.keys() == counts.keys()
+    size, held = len(model.class_words), Counter(drawn.values())
+    follows, emits = Counter(), Counter()
+    for (h, c), n in steps.items():
+        follows[h] += n
+        emits[c] += n
+
+    def likelihood(h, word):
+        c = drawn[word] if word in drawn else by_ending(word)
+        step = (steps[h, c] + 0.1) / (follows[h] + 0.1 * size)
+        return math.log10(step * (counts[word] + 0.1) / (emits[c] + 0.1 * (held[c] + 1)))
+
+    for r in scored:
+        text = texts[r.doc_id]
+        assert r.score == pytest.approx(sum(map(likelihood, before(text), text)))
+
+
 def test_no_move_raises_the_likelihood_after_the_exchange():
     def likelihood(bigrams, of):
         member = np.eye(3)[of]

@@ -26,6 +26,7 @@ words. Those of all rarer words come from a join.
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -217,7 +218,7 @@ def _word_contexts(
             return pa.record_batch([word, pa.array(place, pa.int64()), pa.array(n, pa.int64())], ["word", "place", "n"])
 
         for batch in slices(batches):
-            others = Counter()
+            others, places = [], [np.empty(0, np.int64)]
             for text in text_bytes(batch.column("text")):
                 seen = [END, *lower_words(text), END]
                 at = np.fromiter(map(codes.__getitem__, seen), np.int64, len(seen))
@@ -225,9 +226,9 @@ def _word_contexts(
                 known = here >= 0
                 np.add.at(table, here[known] * classes + before[known], 1)
                 rare = np.flatnonzero(~known)
-                others.update(zip([seen[i + 1] for i in rare], ((-1 - here[rare]) * classes + before[rare]).tolist()))
-            found = list(others)
-            yield rows(pa.array([w for w, _ in found], pa.binary()), [p for _, p in found], list(others.values()))
+                others.extend(seen[i + 1] for i in rare)
+                places.append((-1 - here[rare]) * classes + before[rare])
+            yield rows(pa.array(others, pa.binary()), np.concatenate(places), np.ones(len(others), np.int64))
         filled = np.flatnonzero(table)
         for start in range(0, len(filled), 1 << 16):
             place = filled[start : start + (1 << 16)]
@@ -334,7 +335,6 @@ def score(docs: DataFrame, model: BrownModel, keep: dict[str, Column]) -> DataFr
     base = float(np.log10(model.tokens + DELTA * (model.vocabulary + 1)))
     words, contexts, word_classes, endings = model.words, model.contexts, model.word_classes, model.endings
     emission = np.log10(model.word_counts + DELTA)
-    rare = pa.list_(pa.struct([("word", pa.binary()), ("context", pa.int64()), ("ending", pa.int64())]))
 
     def start():
         codes = WordCodes(words, endings)
@@ -347,16 +347,16 @@ def score(docs: DataFrame, model: BrownModel, keep: dict[str, Column]) -> DataFr
             known = at[here]
             counted = float(emission[known].sum())
             drawn = counted + float(path[before[here] * classes + word_classes[known]].sum())
-            others = [
-                {"word": seen[i], "context": int(before[i]), "ending": int(-1 - at[i])} for i in np.flatnonzero(~here)
-            ]
-            return len(seen), len(known), counted - base * len(seen), drawn, others
+            others = [seen[i] for i in np.flatnonzero(~here)]
+            return len(seen), len(known), counted - base * len(seen), drawn, others, before[~here], -1 - at[~here]
 
         def scores(texts: pa.Array) -> dict:
-            columns = zip(*map(one, text_bytes(texts)))
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare)
-            names = ("n_tokens", "n_known", "base_score", "score", "rare")
-            return {name: pa.array(values, kind) for name, values, kind in zip(names, columns, types)}
+            *numbers, others, before, endings_here = zip(*map(one, text_bytes(texts)))
+            names = ("n_tokens", "n_known", "base_score", "score")
+            ends = pa.array(np.cumsum([0, *map(len, others)]), pa.int32())
+            parts = [pa.array(chain.from_iterable(others), pa.binary()), *map(np.concatenate, (before, endings_here))]
+            rare = pa.StructArray.from_arrays([pa.array(p) for p in parts], ["word", "context", "ending"])
+            return dict(zip(names, map(pa.array, numbers))) | {"rare": pa.ListArray.from_arrays(ends, rare)}
 
         return scores
 

@@ -77,6 +77,14 @@ def test_class_scores_from_counted_words(spark, folder, monkeypatch):
         assert r.score == pytest.approx(sum(map(likelihood, before(text), text)))
 
 
+def test_word_scores_without_training_texts(spark):
+    odd = spark.createDataFrame(ODD, "doc_id long, text string")
+    model = brown_model.train(odd.where("false"))
+    scored = {r.doc_id: r for r in brown_model.score(odd, model, {"doc_id": F.col("doc_id")}).collect()}
+    assert len(scored) == len(ODD) and all(r.n_known == 0 and math.isfinite(r.score) for r in scored.values())
+    assert brown_model.score(odd.where("false"), model, {}).count() == 0
+
+
 def test_no_move_raises_the_likelihood_after_the_exchange():
     def likelihood(bigrams, of):
         member = np.eye(3)[of]

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from fillflow.functions.times import SOURCE_ZONE, instant_micros, parse_local, time_problem
 from fillflow.operators.merge import merge_fills
+from fillflow.operators.segments import groups_fit
 from fillflow.operators.trips import round_trips
 from fillflow.plans.ingest_jobs import (
     clean_accounts,
@@ -37,7 +38,10 @@ ACCOUNT_DAY = ["account_id", "date"]
 MARK = "_marker"
 MAX_DELAY_SECONDS = 3600
 
-RAW_LOG = T.StructType([*FILLS.fields, T.StructField("date", T.DateType())])
+RAW_LOG = T.StructType(
+    [*FILLS.fields, T.StructField("date", T.DateType()), T.StructField("time_problem", T.StringType())]
+)
+TOUCHED_LOG = T.StructType([RAW_LOG["account_id"], RAW_LOG["date"]])
 FAILED_LOG = T.StructType([T.StructField("account_id", T.StringType())])
 MERGED_LOG = T.StructType([*MERGED.fields, T.StructField(MARK, T.BooleanType())])
 TRIPS_LOG = T.StructType([*ROUND_TRIPS.fields, T.StructField(MARK, T.BooleanType())])
@@ -67,50 +71,66 @@ def table_stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
 class AccountDayLogs:
     """Version logs that recompute every account-day receiving fill records.
 
-    ``raw`` holds each batch's convertible fills, partitioned by New York
-    date and batch; ``failed`` the accounts seen with a bad time. A batch's
+    ``raw`` holds each batch's convertible fills and those with a bad time,
+    sorted by New York date, so that a later batch skips the days it does not
+    touch; ``failed`` the accounts seen with a bad time. A batch's
     touched account-days are those of its fills plus every account-day of an
     account that failed in it; each is recomputed from ``raw`` and written to
     ``merged`` as a whole (with a marker row, so an account-day that empties
     is visible as empty).
+
+    A batch is converted once, into ``raw``, and all later steps read the logs.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.raw = f"{root}/raw"
         self.failed = f"{root}/failed"
+        self.touched = f"{root}/touched"
         self.merged = f"{root}/merged"
 
-    def handle(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         classified = classify_records(batch)
-        failing = classified.where(F.col("time_problem").isNotNull()).select("account_id").distinct()
-        append_version(failing, self.failed, batch_id)
-        good = classified.where(F.col("time_problem").isNull() & F.col("number_reason").isNull())
-        fills = to_fills(good).withColumn("date", F.col("Timestamp").cast("date"))
-        append_version(fills, self.raw, batch_id, partition_by=["date"])
-
-        raw = read_log(spark, self.raw, RAW_LOG)
-        failed = read_log(spark, self.failed, FAILED_LOG).select("account_id").distinct()
-        newly_failed_days = raw.join(failing, ["account_id"], "left_semi").select(*ACCOUNT_DAY)
-        touched = fills.select(*ACCOUNT_DAY).unionByName(newly_failed_days).where(
-            F.col("date").isNotNull()
-        ).distinct()
+        logged = classified.where(F.col("time_problem").isNotNull() | F.col("number_reason").isNull())
+        fills = to_fills(logged, carry=["time_problem"]).withColumn("date", F.col("Timestamp").cast("date"))
+        append_version(fills, self.raw, batch_id, sort_by=["date"])
+
+        now, sound = F.col(BATCH) == batch_id, F.col("time_problem").isNull()
+        log = read_log(self.spark, self.raw, RAW_LOG)
+        append_version(log.where(now & ~sound).select("account_id").distinct(), self.failed, batch_id)
+        raw, failed = log.where(sound), read_log(self.spark, self.failed, FAILED_LOG)
+        newly_failed_days = raw.join(failed.where(now), ["account_id"], "left_semi").select(*ACCOUNT_DAY)
+        touched = raw.where(now).select(*ACCOUNT_DAY).unionByName(newly_failed_days)
+        append_version(touched.where(F.col("date").isNotNull()).distinct(), self.touched, batch_id)
+
+        touched = self.touched_in(batch_id)
         dates = [r["date"] for r in touched.select("date").distinct().collect()]
         rows = raw.where(F.col("date").isin(dates))
         rows = rows.join(touched, ACCOUNT_DAY, "left_semi")
-        rows = rows.join(failed, ["account_id"], "left_anti")
-        merged = merge_fills(rows.select(*FILL_COLUMNS))
-        marked = merged.withColumn(MARK, F.lit(False)).unionByName(
-            touched.withColumn(MARK, F.lit(True)), allowMissingColumns=True
-        )
-        append_version(marked, self.merged, batch_id, partition_by=["date"])
-        return touched
+        rows = rows.join(failed.select("account_id").distinct(), ["account_id"], "left_anti")
+        append_version(with_markers(merge_fills(rows.select(*FILL_COLUMNS)), touched), self.merged, batch_id)
+
+    def touched_in(self, batch_id: int) -> DataFrame:
+        """The account-days that a batch recomputed."""
+        log = read_log(self.spark, self.touched, TOUCHED_LOG)
+        return log.where(F.col(BATCH) == batch_id).select(*ACCOUNT_DAY)
 
-    def current_merged(self, spark: SparkSession) -> DataFrame:
-        log = read_log(spark, self.merged, MERGED_LOG)
+    def merged_in(self, batch_id: int) -> DataFrame:
+        """The merged fills of the account-days that a batch recomputed, each whole."""
+        log = read_log(self.spark, self.merged, MERGED_LOG)
+        return log.where((F.col(BATCH) == batch_id) & ~F.col(MARK)).select(*MERGED_COLUMNS)
+
+    def current_merged(self) -> DataFrame:
+        log = read_log(self.spark, self.merged, MERGED_LOG)
         return latest_versions_of(log, ACCOUNT_DAY).where(~F.col(MARK)).select(*MERGED_COLUMNS)
 
 
+def with_markers(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """``rows`` and a marker row for each touched account-day."""
+    marks = touched.withColumn(MARK, F.lit(True))
+    return rows.withColumn(MARK, F.lit(False)).unionByName(marks, allowMissingColumns=True)
+
+
 def stream_daily_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The daily merge kept up to date from the record stream; each batch rewrites only its days."""
     root = run_folder(spark, "stream_daily_merge")
@@ -124,24 +144,21 @@ def daily_merge_stream(spark: SparkSession, stream: DataFrame, root: str) -> Dat
     last batch that touched an account-day, so an account-day that a batch
     empties is gone.
     """
-    logs = AccountDayLogs(root)
-    run_available(stream, lambda batch, batch_id: logs.handle(batch, batch_id), f"{root}/checkpoint")
-    return logs.current_merged(spark)
+    logs = AccountDayLogs(spark, root)
+    run_available(stream, logs.handle, f"{root}/checkpoint")
+    return logs.current_merged()
 
 
 def round_trips_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Run (or resume) streaming round trips under ``root``; return the current trips."""
-    logs = AccountDayLogs(root)
+    logs = AccountDayLogs(spark, root)
     trips_log = f"{root}/trips"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = logs.handle(batch, batch_id)
-        dates = [r["date"] for r in touched.select("date").distinct().collect()]
-        merged = logs.current_merged(spark).where(F.col("date").isin(dates))
-        merged = merged.join(touched, ACCOUNT_DAY, "left_semi")
-        trips = round_trips(merged).withColumn(MARK, F.lit(False))
-        marked = trips.unionByName(touched.withColumn(MARK, F.lit(True)), allowMissingColumns=True)
-        append_version(marked, trips_log, batch_id, partition_by=["date"])
+        logs.handle(batch, batch_id)
+        merged = logs.merged_in(batch_id)
+        trips = round_trips(merged, whole=groups_fit(merged, ACCOUNT_DAY))
+        append_version(with_markers(trips, logs.touched_in(batch_id)), trips_log, batch_id)
 
     run_available(stream, handle, f"{root}/checkpoint")
     log = read_log(spark, trips_log, TRIPS_LOG)

@@ -22,13 +22,19 @@ def log_path(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def append_version(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as the rows of ``batch_id`` in a version log, replacing an earlier attempt."""
+def append_version(df: DataFrame, path: str, batch_id: int, sort_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as the rows of ``batch_id`` in a version log, replacing an earlier attempt.
+
+    Each task writes one file, so the number of files follows the rows. A
+    folder per day, say, would take a file per task and day. Readers skip what a
+    filter on the columns ``sort_by`` rules out.
+    """
     (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        (df.sortWithinPartitions(*sort_by) if sort_by else df)
+        .withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, BATCH)
+        .partitionBy(BATCH)
         .parquet(path)
     )
 

@@ -77,3 +77,40 @@ def test_arrival_monitor_counts_every_record(spark, sf0001, sliced):
     joined = got.join(exact, "window_start")
     assert joined.count() == got.count() == exact.count()
     assert joined.where(F.col("accounts") != F.col("exact_accounts")).count() == 0
+
+
+DAYS = 60
+
+
+@pytest.fixture(scope="module")
+def many_days(spark):
+    """Tables with one round trip a day of one account, made up for the test."""
+    folder = tempfile.mkdtemp(prefix="fillflow-days-")
+    day = F.date_add(F.lit("2024-03-11").cast("date"), (F.col("id") / 2).cast("int"))
+    side = F.col("id") % 2
+    records = spark.range(2 * DAYS).select(
+        F.col("id").cast("string").alias("record_id"),
+        F.lit("77").alias("account_id"),
+        F.current_timestamp().alias("received_at"),
+        F.concat(day.cast("string"), F.lit("T10:00:0"), side.cast("string")).alias("timeStamp"),
+        F.lit("ESU4").alias("contractName"),
+        F.when(side == 0, "Buy").otherwise("Sell").alias("action"),
+        F.lit("2").alias("lots"),
+        F.lit("100.25").alias("price"),
+        F.when(side == 1, "12.5").alias("pl"),
+        F.lit("1").alias("fees"),
+        F.lit(None).cast("string").alias("extra"),
+    )
+    records.write.parquet(os.path.join(folder, "fill_records.parquet"))
+    return folder
+
+
+def _stored_files(root):
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(root.removeprefix("file:")) for name in names)
+
+
+def test_stored_trips_have_fewer_files_than_days(spark, many_days):
+    root = run_folder(spark, "test_trip_files")
+    trips = streaming.round_trips_stream(spark, streaming.table_stream(spark, many_days, "fill_records"), root)
+    assert trips.count() == DAYS
+    assert 0 < _stored_files(f"{root}/trips") < DAYS

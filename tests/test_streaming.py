@@ -109,6 +109,13 @@ def _stored_files(root):
     return sum(name.endswith(".parquet") for _, _, names in os.walk(root.removeprefix("file:")) for name in names)
 
 
+def test_stored_merge_has_fewer_files_than_days(spark, many_days):
+    root = run_folder(spark, "test_merge_files")
+    merged = streaming.daily_merge_stream(spark, streaming.table_stream(spark, many_days, "fill_records"), root)
+    assert merged.count() == 2 * DAYS
+    assert 0 < _stored_files(f"{root}/merged") < DAYS
+
+
 def test_stored_trips_have_fewer_files_than_days(spark, many_days):
     root = run_folder(spark, "test_trip_files")
     trips = streaming.round_trips_stream(spark, streaming.table_stream(spark, many_days, "fill_records"), root)

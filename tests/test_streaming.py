@@ -121,3 +121,10 @@ def test_stored_trips_have_fewer_files_than_days(spark, many_days):
     trips = streaming.round_trips_stream(spark, streaming.table_stream(spark, many_days, "fill_records"), root)
     assert trips.count() == DAYS
     assert 0 < _stored_files(f"{root}/trips") < DAYS
+
+
+def test_daily_results_come_from_few_files(spark, many_days):
+    daily = streaming.stream_daily_pnl(spark, many_days)
+    assert {tuple(r)[2:] for r in daily.collect()} == {(1, 4, 10.5)}
+    assert daily.count() == DAYS
+    assert len(daily.inputFiles()) < DAYS

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fillflow.functions.text import account_from_file, folder_of
 from fillflow.functions.times import month_start, week_start
@@ -15,11 +14,12 @@ from fillflow.sources.exports import (
     typed_export_fills,
     validate_exports,
 )
-from fillflow.sources.files import read_daily_store, unmarked, write_csv, write_daily_store
+from fillflow.sources.files import read_csv_groups, read_daily_store, write_csv, write_daily_store
 from fillflow.storage import read_table, run_folder, written_back
 
 PERIODS = ("day", "week", "month")
-ORGANIZED_COLUMNS = ["account_id", "period_start", "file_name", "line_no", *FILL_NAMES]
+PERIOD_GROUP = ["account_id", "period_start"]
+ORGANIZED_COLUMNS = [*PERIOD_GROUP, "file_name", "line_no", *FILL_NAMES]
 
 
 def export_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,38 +83,17 @@ def write_periods(organized: DataFrame, path: str) -> None:
         organized,
         path,
         order=[F.col("Timestamp").desc()],
-        partition_by=["account_id", "period_start"],
+        partition_by=PERIOD_GROUP,
         dynamic=True,
     )
 
 
-_PERIOD_FILE = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.StringType()),
-        *[T.StructField(n, T.StringType()) for n in FILL_NAMES],
-        T.StructField("account_id", T.StringType()),
-        T.StructField("period_start", T.DateType()),
-    ]
-)
-
-
 def read_periods(spark: SparkSession, path: str) -> DataFrame:
     """Organised fills read back from ``write_periods`` output, typed, with the group of each file."""
-    text = (
-        spark.read.schema(_PERIOD_FILE)
-        .option("header", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("escape", '"')
-        .option("nullValue", "\\N")
-        .option("multiLine", "true")
-        .csv(path)
-    )
-    typed = [F.col("line_no").cast("int").alias("line_no")] + [
-        F.col(f.name).cast(f.dataType).alias(f.name) for f in FILLS.fields[1:]
-    ]
-    return unmarked(text).select("account_id", "period_start", "file_name", *typed)
+    text = read_csv_groups(spark, path, ["file_name", "line_no", *FILL_NAMES], PERIOD_GROUP)
+    typed = [F.col("period_start").cast("date"), "file_name", F.col("line_no").cast("int")]
+    typed += [F.col(f.name).cast(f.dataType) for f in FILLS.fields[1:]]
+    return text.select("account_id", *typed)
 
 
 def organize_export_files(spark: SparkSession, tables: str, period: str = "day") -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fillflow.schemas import FILLS, MERGED
+from fillflow.sources.group_files import is_mounted, read_groups, write_groups
 
 MICROS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -44,9 +45,9 @@ def _marked(df: DataFrame, leave_out: Sequence[str]) -> DataFrame:
     return df.withColumns(marked) if marked else df
 
 
-def unmarked(df: DataFrame) -> DataFrame:
+def unmarked(df: DataFrame, leave_out: Sequence[str] = ()) -> DataFrame:
     """Texts as they were before ``write_csv`` put a second backslash in front."""
-    plain = {c: F.regexp_replace(c, r"\A\\", "") for c in _texts(df, ())}
+    plain = {c: F.regexp_replace(c, r"\A\\", "") for c in _texts(df, leave_out)}
     return df.withColumns(plain) if plain else df
 
 
@@ -65,6 +66,11 @@ def write_csv(
     tasks whose files follow each other in order. ``dynamic`` replaces only
     the partition folders present in ``df``.
     """
+    if partition_by and dynamic and is_mounted(path):
+        columns = [c for c in df.columns if c not in partition_by]
+        line = F.to_csv(F.struct(*columns), _CSV_OPTIONS)
+        write_groups(_marked(df, partition_by), line, columns, path, partition_by, order)
+        return
     if partition_by:
         out = df.repartitionByRange(*partition_by, *order).sortWithinPartitions(
             *partition_by, *order
@@ -86,6 +92,16 @@ def read_csv_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return unmarked(text.csv(paths))
 
 
+def read_csv_groups(spark: SparkSession, path: str, columns: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    """``columns`` of the folders that ``write_csv`` made for ``partition_by``, and the values of each folder, as text."""
+    if is_mounted(path):
+        text = read_groups(spark, path, columns, partition_by, _CSV_OPTIONS["nullValue"])
+    else:
+        schema = ", ".join(f"`{c}` string" for c in [*columns, *partition_by])
+        text = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    return unmarked(text, partition_by)
+
+
 def bind(text: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name from all-text columns and cast them (failing on bad text)."""
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

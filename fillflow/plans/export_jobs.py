@@ -42,6 +42,8 @@ def split_valid(spark: SparkSession, lines: DataFrame, quarantine: str | None =
     """Valid exported lines as typed fills; malformed lines go to ``quarantine`` when given."""
     validated = validate_exports(lines)
     if quarantine:
+        # Both the quarantine and the fills come from one check of the lines.
+        validated = written_back(validated, "validated_lines")
         rejected_export_lines(validated, lines).write.mode("overwrite").parquet(quarantine)
     return typed_export_fills(validated)
 

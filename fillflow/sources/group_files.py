@@ -142,9 +142,13 @@ def _read(root: str, keys: list[str], columns: list[str], null: str, batches: It
 
 
 def read_groups(spark: SparkSession, path: str, columns: Sequence[str], keys: Sequence[str], null: str) -> DataFrame:
-    """The rows written by ``write_groups``: ``keys``, then the fields ``columns``, all as text; ``null`` marks nulls."""
+    """The rows written by ``write_groups``: ``keys``, then the fields ``columns``, all as text; ``null`` marks nulls.
+
+    There are none if nothing was written yet.
+    """
     root = _local(path)
-    top = spark.createDataFrame([(name,) for name in os.listdir(root)], "folder string")
+    names = os.listdir(root) if os.path.isdir(root) else []
+    top = spark.createDataFrame([(name,) for name in names], "folder string")
     files = top.mapInArrow(partial(_files, root), "folder string, part string")
     spread = files.repartition(_tasks(spark))
     schema = ", ".join(f"`{c}` string" for c in [*keys, *columns])

@@ -5,13 +5,14 @@ A job folder holds everything a restart needs:
 * ``plan``: every run of a valid account with the batch it belongs to. Runs
   are grouped by the period of their first request, so batch ``k`` holds only
   runs requested after those of every earlier batch.
+* ``pages``: the pages of those runs, one partition per batch, stored once before the plan.
 * ``chosen``: a version log (one partition per batch) of the run each
   account's fills came from after that batch.
 * ``fills``: one folder of fills per account, rewritten whole when a batch picks a
   newer run for it.
 * ``progress``: one marker per finished batch, written last.
 
-A batch reads the pages of its own runs only, replays their walks, keeps per
+A batch reads its own partition of the pages only, replays their walks, keeps per
 account the last successful run with fills, and rewrites just those
 accounts' files. Since later batches hold later runs, that run is the
 account's current run so far. A batch stopped half way has no marker, so it is
@@ -34,7 +35,7 @@ from fillflow.plans.ingest_jobs import (
 )
 from fillflow.schemas import FILLS
 from fillflow.sources import pages as P
-from fillflow.storage import read_table, run_folder
+from fillflow.storage import read_table, run_folder, written_back
 from fillflow.streaming.logs import BATCH, append_version, read_log
 
 PLAN_SCHEMA = T.StructType(
@@ -73,13 +74,14 @@ def plan_batches(pages: DataFrame, batch_days: int) -> DataFrame:
 
 
 def _plan(spark: SparkSession, pages: DataFrame, root: str, batch_days: int) -> DataFrame:
-    """The run plan of a job folder, written on the first start and read back on every restart."""
+    """The run plan of a job folder, written with the pages on the first start and read back on every restart."""
     path = f"{root}/plan"
     plan = _exists(spark, path, PLAN_SCHEMA)
     if plan is None:
-        plan_batches(pages, batch_days).select(*PLAN_SCHEMA.fieldNames()).write.mode(
-            "overwrite"
-        ).parquet(path)
+        planned = written_back(plan_batches(pages, batch_days).select(*PLAN_SCHEMA.fieldNames()), "run_plan")
+        by_batch = pages.join(planned.select("fetch_id", BATCH), ["fetch_id"]).repartitionByRange(BATCH, "fetch_id")
+        by_batch.sortWithinPartitions(BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(f"{root}/pages")
+        planned.write.mode("overwrite").parquet(path)
         plan = spark.read.schema(PLAN_SCHEMA).parquet(path)
     return plan
 
@@ -90,10 +92,9 @@ def finished_batches(spark: SparkSession, root: str) -> set[int]:
     return {r[BATCH] for r in log.select(BATCH).distinct().collect()}
 
 
-def apply_batch(spark: SparkSession, pages: DataFrame, plan: DataFrame, root: str, batch: int) -> None:
+def apply_batch(spark: SparkSession, root: str, batch: int) -> None:
     """Replay the runs of one batch and rewrite the fills of the accounts it changes."""
-    runs_of_batch = plan.where(F.col(BATCH) == batch).select("fetch_id")
-    batch_pages = pages.join(runs_of_batch, ["fetch_id"], "left_semi")
+    batch_pages = spark.read.parquet(f"{root}/pages/{BATCH}={batch}")
     walked = P.walk(batch_pages)
     runs = run_table(batch_pages, walked)
     chosen = current_runs(runs)
@@ -127,7 +128,7 @@ def resume_ingest(
     for count, batch in enumerate(todo):
         if max_batches is not None and count >= max_batches:
             return False
-        apply_batch(spark, mine, plan, root, batch)
+        apply_batch(spark, root, batch)
     return True
 
 

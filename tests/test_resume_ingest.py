@@ -69,3 +69,11 @@ def test_registered_job_equals_one_run_at_sf001(spark, sf001):
     got = _rows(resume.resume_page_ingest(spark, sf001))
     assert got == _rows(ingest_jobs.ingest_account_fills(spark, sf001))
     assert len(got) > 0
+
+
+def test_restart_reads_only_the_pages_stored_by_batch(spark, sf0001, one_run):
+    pages, accounts = _inputs(spark, sf0001)
+    root = run_folder(spark, "resume_test")
+    assert not resume.resume_ingest(spark, pages, accounts, root, batch_days=60, max_batches=1)
+    assert resume.resume_ingest(spark, pages.limit(0), accounts, root, batch_days=60)
+    assert _rows(resume.resumed_fills(spark, root)) == one_run

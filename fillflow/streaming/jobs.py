@@ -38,8 +38,9 @@ ACCOUNT_DAY = ["account_id", "date"]
 MARK = "_marker"
 MAX_DELAY_SECONDS = 3600
 
+PROBLEMS = ["time_problem", "number_reason"]
 RAW_LOG = T.StructType(
-    [*FILLS.fields, T.StructField("date", T.DateType()), T.StructField("time_problem", T.StringType())]
+    [*FILLS.fields, T.StructField("date", T.DateType()), *[T.StructField(p, T.StringType()) for p in PROBLEMS]]
 )
 TOUCHED_LOG = T.StructType([RAW_LOG["account_id"], RAW_LOG["date"]])
 FAILED_LOG = T.StructType([T.StructField("account_id", T.StringType())])
@@ -71,7 +72,7 @@ def table_stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
 class AccountDayLogs:
     """Version logs that recompute every account-day receiving fill records.
 
-    ``raw`` holds each batch's convertible fills and those with a bad time,
+    ``raw`` holds each batch's fills with the problems of their times and numbers,
     sorted by New York date, so that a later batch skips the days it does not
     touch; ``failed`` the accounts seen with a bad time. A batch's
     touched account-days are those of its fills plus every account-day of an
@@ -91,13 +92,14 @@ class AccountDayLogs:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         classified = classify_records(batch)
-        logged = classified.where(F.col("time_problem").isNotNull() | F.col("number_reason").isNull())
-        fills = to_fills(logged, carry=["time_problem"]).withColumn("date", F.col("Timestamp").cast("date"))
+        # Problems are filtered when the log is read. A filter here would work them out several times for each record.
+        fills = to_fills(classified, carry=PROBLEMS).withColumn("date", F.col("Timestamp").cast("date"))
         append_version(fills, self.raw, batch_id, sort_by=["date"])
 
-        now, sound = F.col(BATCH) == batch_id, F.col("time_problem").isNull()
+        now, bad_time = F.col(BATCH) == batch_id, F.col("time_problem").isNotNull()
+        sound = ~bad_time & F.col("number_reason").isNull()
         log = read_log(self.spark, self.raw, RAW_LOG)
-        append_version(log.where(now & ~sound).select("account_id").distinct(), self.failed, batch_id)
+        append_version(log.where(now & bad_time).select("account_id").distinct(), self.failed, batch_id)
         raw, failed = log.where(sound), read_log(self.spark, self.failed, FAILED_LOG)
         newly_failed_days = raw.join(failed.where(now), ["account_id"], "left_semi").select(*ACCOUNT_DAY)
         touched = raw.where(now).select(*ACCOUNT_DAY).unionByName(newly_failed_days)

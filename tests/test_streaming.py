@@ -128,3 +128,15 @@ def test_daily_results_come_from_few_files(spark, many_days):
     assert {tuple(r)[2:] for r in daily.collect()} == {(1, 4, 10.5)}
     assert daily.count() == DAYS
     assert len(daily.inputFiles()) < DAYS
+
+
+def test_refused_numbers_are_logged_and_left_out(spark, many_days):
+    records = spark.read.parquet(f"{many_days}/fill_records.parquet")
+    # Two records of the made-up table get a number that does not convert.
+    broken = records.withColumn("lots", F.when(F.col("record_id") < 2, "1.5").otherwise(F.col("lots")))
+    folder = tempfile.mkdtemp(prefix="fillflow-refused-")
+    broken.write.parquet(os.path.join(folder, "fill_records.parquet"))
+    root = run_folder(spark, "test_refused")
+    merged = streaming.daily_merge_stream(spark, streaming.table_stream(spark, folder, "fill_records"), root)
+    assert merged.count() == 2 * DAYS - 2
+    assert spark.read.parquet(f"{root}/raw").where("number_reason = 'bad_lots'").count() == 2

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fillflow.operators import segments
 from fillflow.plans import records_jobs as jobs
 from fillflow.plans import records_sql as sql
 from tests.conftest import assert_same_rows, duck
@@ -107,3 +108,12 @@ def test_merge_keeps_totals_and_is_idempotent(spark, sf001):
     assert merged.agg(F.sum("Volume")).first()[0] == total
     again = merge_fills(merged.drop("date"))
     assert sorted(again.collect()) == sorted(merged.collect())
+
+
+def test_tasks_do_not_grow_with_the_records(spark, sf001, monkeypatch):
+    expected = sorted(map(tuple, jobs.fills_to_round_trips(spark, sf001).collect()))
+    monkeypatch.setattr(segments, "TASK_ROWS", 400)
+    spread = jobs.fills_to_round_trips(spark, sf001)
+    tasks = -(-jobs.fill_records(spark, sf001).count() // 400)
+    assert tasks > 8 and spread.rdd.getNumPartitions() == tasks
+    assert sorted(map(tuple, spread.collect())) == expected

@@ -12,7 +12,13 @@ from fillflow.plans.ingest_jobs import write_account_fills
 from fillflow.plans.records_jobs import fill_records
 from fillflow.schemas import FILL_COLUMNS, RAW_FIELDS, RAW_FILL
 from fillflow.sources.pages import distinct_attempts, is_json, keep_numbers_as_written
-from fillflow.sources.records import classify_records, failed_accounts, latest_versions, normalize_fill_records, to_fills
+from fillflow.sources.records import (
+    classify_records,
+    failed_accounts,
+    fills_of_sound_accounts,
+    latest_versions,
+    to_fills,
+)
 from fillflow.storage import read_table, run_folder, written_back
 
 BROKER_FILL = ["account_id", "fill_id"]
@@ -99,16 +105,17 @@ def result_revisions(records: DataFrame) -> DataFrame:
     A day closes at midnight, so of the versions of a record that arrive on one date only the last can count at
     any close. That leaves at most one version per record and date. Each is the current one until the date
     on which the next arrives, and a fill was known at the close of its own day if that day lies in this span.
+    The versions are converted once, for both results.
     """
     sound = records.join(failed_accounts(classify_records(records)), ["account_id"], "left_anti")
     arrived = sound.withColumn("arrived", local_date(F.col("received_at")))
     versions = written_back(latest_versions(arrived, by=["arrived"]), "daily_versions")
     superseded = F.lead("arrived").over(Window.partitionBy("record_id").orderBy("arrived"))
-    spans = written_back(versions.withColumn("superseded", superseded), "version_spans")
+    spans = versions.withColumn("superseded", superseded)
+    fills = written_back(fills_of_sound_accounts(spans, carry=["arrived", "superseded"]), "version_spans")
 
     last = F.col("superseded").isNull()
     day = F.col("Timestamp").cast("date")
-    fills = normalize_fill_records(spans, carry=["arrived", "superseded"])
     at_close = fills.where((F.col("arrived") <= day) & (last | (F.col("superseded") > day)))
     by = list(DEFAULT_BY)
     both = day_results(at_close, "closing").join(day_results(fills.where(last), "final"), by, "full")

@@ -10,6 +10,7 @@ from fillflow.operators.merge import merge_fills
 from fillflow.operators.trips import round_trips
 from fillflow.plans import fill_history
 from fillflow.schemas import RAW_FIELDS
+from fillflow.sources import records as record_source
 from fillflow.sources.records import classify_records, failed_accounts, latest_versions, normalize_fill_records
 
 NEW_YORK = ZoneInfo("America/New_York")
@@ -79,3 +80,11 @@ def test_results_at_the_close_and_in_the_end(spark, sf0001):
         closing = results(sound.where(sound.received_at < close), [day])
         for key in (k for k in got if k[1] == day):
             assert got[key][:2] == closing.get(key, (0, 0))
+
+
+def test_records_are_checked_once_for_both_results(spark, sf0001, monkeypatch):
+    checks = []
+    for module in (fill_history, record_source):
+        monkeypatch.setattr(module, "classify_records", lambda *a: checks.append(a) or classify_records(*a))
+    fill_history.result_revisions(spark.read.parquet(f"{sf0001}/fill_records.parquet"))
+    assert len(checks) == 1

@@ -1,8 +1,11 @@
 """Fill-record jobs against their reference SQL over the sf0.01 tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from fillflow.functions.times import with_time_check
 from fillflow.operators import segments
 from fillflow.plans import records_jobs as jobs
 from fillflow.plans import records_sql as sql
@@ -117,3 +120,16 @@ def test_tasks_do_not_grow_with_the_records(spark, sf001, monkeypatch):
     tasks = -(-jobs.fill_records(spark, sf001).count() // 400)
     assert tasks > 8 and spread.rdd.getNumPartitions() == tasks
     assert sorted(map(tuple, spread.collect())) == expected
+
+
+def test_every_hour_of_the_clock_changes_is_found(spark):
+    start = dt.datetime(2024, 1, 1)
+    texts = [(start + dt.timedelta(minutes=30 * k)).isoformat() for k in range(48 * 366)]
+    checked = with_time_check(spark.createDataFrame([(t,) for t in texts], "timeStamp string"))
+    found = {r.timeStamp: r.time_problem for r in checked.where("time_problem <> 'ok'").collect()}
+    assert found == {
+        "2024-03-10T02:00:00": "skipped",
+        "2024-03-10T02:30:00": "skipped",
+        "2024-11-03T01:00:00": "repeated",
+        "2024-11-03T01:30:00": "repeated",
+    }

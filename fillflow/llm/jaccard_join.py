@@ -12,7 +12,8 @@ product is computed in blocks, and only where a pair can still be similar:
   the two do not share, rule the threshold out. The bound is the number of
   differing bits of two parity bitmaps: a shingle in both changes nothing.
 * The first column that two documents share leaves room for the overlap they need
-  after it, in both. Pairs are taken only from columns where that is so.
+  after it, in both. Pairs are taken only from columns where that is so, and only
+  from the first of the columns that the same documents share.
 * For the pairs that are left, the overlap is counted over all columns.
 
 Documents with equal sets are one class, and only classes are compared. A group
@@ -248,6 +249,22 @@ def _possible_pairs(rows: pa.Table, ends: np.ndarray, percent: int) -> tuple[np.
     return a, b
 
 
+def shared_columns(columns: DataFrame) -> DataFrame:
+    """The rows ``node, place, key`` of columns with several nodes, with the column's ``least`` node and number of ``rows``.
+
+    A passage that documents share fills many columns with the same nodes. All of them order these columns alike, so the first
+    one leaves each pair the most room after it, and stands for the others.
+    """
+    # Both uses of the repartitioned rows read the same columns, so they share one shuffle.
+    dealt = columns.select("key", "node", "place").where("key is not null").repartition("key")
+    nodes = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"nodes_{k}") for k in range(2)]
+    counted = dealt.groupBy("key").agg(
+        F.min("node").alias("least"), F.count(F.lit(1)).alias("rows"), F.min("place").alias("first"), *nodes
+    )
+    same = counted.where("rows > 1").groupBy("least", "rows", "nodes_0", "nodes_1")
+    return dealt.join(same.agg(F.min_by("key", "first").alias("key")).select("key", "least", "rows"), "key")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -260,16 +277,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = written_back(incidence(docs, words, percent, frequent_shingles(docs, words)), "incidence")
     classes = rows.where("n > 0").groupBy("signature").agg(F.min("doc_id").alias("node"), F.first("n").alias("n"))
     classes = written_back(classes.where("node is not null"), "shingle_classes")
-    chosen = rows.select("doc_id", "signature", "n", "columns").join(
+    chosen = rows.select("doc_id", "signature", "columns").join(
         classes.select(F.col("node").alias("doc_id"), "signature"), ["doc_id", "signature"]
     )
 
-    # Both uses of the repartitioned rows read the same columns, so they share one shuffle.
-    columns = chosen.select(F.col("doc_id").alias("node"), "n", F.posexplode("columns").alias("place", "key"))
-    columns = columns.select("node", "n", (F.col("n") - F.col("place")).alias("after"), "key").repartition("key")
-    shared = columns.groupBy("key").agg(F.min(F.struct("node", "n")).alias("least"), F.count(F.lit(1)).alias("rows"))
-    shared = shared.where("rows > 1").select("key", F.col("least.node").alias("least"), "rows")
-    entries = written_back(columns.join(shared, "key"), "shared_columns")
+    columns = chosen.select(F.col("doc_id").alias("node"), F.posexplode("columns").alias("place", "key"))
+    shared = shared_columns(columns)
+    sized = shared.join(classes.select("node", "n"), "node").withColumn("after", F.col("n") - F.col("place"))
+    entries = written_back(sized.drop("place"), "shared_columns")
 
     bitmaps = rows.select(F.col("doc_id").alias("node"), F.col("n").alias("size"), "bitmap").dropDuplicates(["node"])
     stars = entries.where("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b"), "n").distinct()

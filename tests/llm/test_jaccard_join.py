@@ -75,3 +75,12 @@ def test_bitmaps_never_differ_in_more_bits_than_the_sets(n, m):
 
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_the_first_of_equal_columns_stands_for_them(spark):
+    held = {10: (1, 2), 11: (1, 2), 12: (1, 2, 3), 13: (2, 3), 14: (2, 3), 15: (3,)}
+    places = {n: [k for k, nodes in held.items() if n in nodes] for n in (1, 2, 3)}
+    rows = [(k, n, places[n].index(k)) for k, nodes in held.items() for n in nodes]
+    kept = jaccard_join.shared_columns(spark.createDataFrame(rows, "key long, node long, place int")).collect()
+    expected_rows = {(k, n, places[n].index(k), min(held[k]), len(held[k])) for k in (10, 12, 13) for n in held[k]}
+    assert len(kept) == 7 and {(r.key, r.node, r.place, r.least, r.rows) for r in kept} == expected_rows

@@ -94,7 +94,7 @@ def finished_batches(spark: SparkSession, root: str) -> set[int]:
 
 def apply_batch(spark: SparkSession, root: str, batch: int) -> None:
     """Replay the runs of one batch and rewrite the fills of the accounts it changes."""
-    batch_pages = spark.read.parquet(f"{root}/pages/{BATCH}={batch}")
+    batch_pages = P.decoded(spark.read.parquet(f"{root}/pages/{BATCH}={batch}"))
     walked = P.walk(batch_pages)
     runs = run_table(batch_pages, walked)
     chosen = current_runs(runs)

@@ -22,7 +22,7 @@ from fillflow.operators.trips import (
 )
 from fillflow.schemas import MERGE_KEY, ROUND_TRIP_COLUMNS, ROUND_TRIPS, TRIP_FIELDS
 from fillflow.sources.files import bind, read_csv_text, write_csv
-from fillflow.storage import read_table, run_folder
+from fillflow.storage import read_table, run_folder, written_back
 
 
 # What a fill's row shows of its trip.
@@ -55,8 +55,11 @@ def store_round_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_round_trips(trips: DataFrame, path: str) -> DataFrame:
-    """Write round trips as CSV with a header, ordered by account, date and trip; read them back."""
-    write_csv(trips, path, order=["account_id", "date", "trip"])
+    """Write round trips as CSV with a header, ordered by account, date and trip; read them back.
+
+    They are stored before, as the sort reads its input twice.
+    """
+    write_csv(written_back(trips, "unordered_trips"), path, order=["account_id", "date", "trip"])
     return bind(read_csv_text(trips.sparkSession, path), ROUND_TRIPS)
 
 

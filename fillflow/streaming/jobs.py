@@ -234,7 +234,7 @@ def page_ingest_stream(
         append_version(mine, pages_log, batch_id)
         touched = mine.select("fetch_id").distinct()
         logged = read_log(spark, pages_log, schema).join(touched, ["fetch_id"], "left_semi")
-        logged = logged.drop(BATCH)
+        logged = P.decoded(logged.drop(BATCH))
         ended = run_table(logged, P.walk(logged)).where(F.col("run_result").isin("done", "failed"))
         append_version(ended, runs_log, batch_id)
         runs = latest_versions_of(read_log(spark, runs_log, ended.schema), ["fetch_id"]).drop(BATCH)

@@ -68,6 +68,10 @@ def test_page_bodies(spark):
     assert got == dict(enumerate(bodies.values(), 1))
     one = spark.createDataFrame([(1, "7", 1, 1, dt.datetime(2024, 1, 1), 200, page % 1)], schema)
     assert [(r.contractName, r.price) for r in P.concat_fills(one).collect()] == [("a: -0, b", "-0")]
+    # Once decoded, the pages give the same fills without their bodies.
+    decoded = P.decoded(one)
+    assert "body" not in decoded.columns and P.decoded(decoded) is decoded
+    assert P.concat_fills(decoded).collect() == P.concat_fills(one).collect()
 
 
 @pytest.mark.parametrize("text", ["", " ", "two\nlines", 'a "quote", b', "\\"])

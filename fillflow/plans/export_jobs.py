@@ -40,10 +40,9 @@ def validate_required(spark: SparkSession, tables: str) -> DataFrame:
 
 def split_valid(spark: SparkSession, lines: DataFrame, quarantine: str | None = None) -> DataFrame:
     """Valid exported lines as typed fills; malformed lines go to ``quarantine`` when given."""
-    validated = validate_exports(lines)
+    # Stored, as a filter on the errors would take every field from its line again for each check that reads it.
+    validated = written_back(validate_exports(lines), "validated_lines")
     if quarantine:
-        # Both the quarantine and the fills come from one check of the lines.
-        validated = written_back(validated, "validated_lines")
         rejected_export_lines(validated, lines).write.mode("overwrite").parquet(quarantine)
     return typed_export_fills(validated)
 

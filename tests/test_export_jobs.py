@@ -121,3 +121,11 @@ def test_merged_exports_keep_volumes(spark, sf0001, valid):
             want[account, time, fields["Contract"], fields["Side"], number(fields["Price"])] += int(number(fields["Volume"]))
     found = {tuple(r)[:5]: r.Volume for r in export_jobs.export_daily_merge(spark, sf0001).collect()}
     assert found == dict(want)
+
+
+def test_fills_come_from_lines_that_were_checked_once(spark):
+    texts = ["Timestamp,Contract,Side,Volume,Price", "2024-07-04 19:20:28,ES,Buy,2,1.5", "never,ES,Buy,2,1.5"]
+    lines = spark.createDataFrame([("fills_7_a.csv", n, t) for n, t in enumerate(texts, 1)], "file_name string, line_no int, line string")
+    fills = export_jobs.split_valid(spark, lines)
+    assert [(r.account_id, r.line_no, r.Volume) for r in fills.collect()] == [("7", 2, 2)]
+    assert fills.inputFiles() and all("/validated_lines/" in f for f in fills.inputFiles())
